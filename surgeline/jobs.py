@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from surgeline import settings
-from surgeline.plans import performance
+from surgeline.plans import performance, readings
 from surgeline.sources import tables
 
 
@@ -47,3 +47,55 @@ def binary_breach_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_breach_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return performance.daily_breach_labels(binary_breach_series(spark, base_dir))
+
+
+def _readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tables.readings(spark, base_dir)
+
+
+def readings_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
+    return readings.readings_distinct(_readings(spark, base_dir))
+
+
+def reading_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return readings.reading_quality_summary(_readings(spark, base_dir))
+
+
+def duplicate_reading_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return readings.duplicate_reading_report(_readings(spark, base_dir))
+
+
+def latest_value_per_metric_org(spark: SparkSession, base_dir: str) -> DataFrame:
+    return readings.latest_value_per_metric_org(_readings(spark, base_dir))
+
+
+def metric_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
+    return readings.metric_first_seen(_readings(spark, base_dir))
+
+
+def minute_of_hour_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return readings.minute_of_hour_profile(_readings(spark, base_dir))
+
+
+def coverage_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return readings.coverage_heatmap(_readings(spark, base_dir))
+
+
+def coverage_org_metric(spark: SparkSession, base_dir: str) -> DataFrame:
+    return readings.coverage_org_metric(_readings(spark, base_dir))
+
+
+def metric_day_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return readings.metric_day_counts(_readings(spark, base_dir))
+
+
+def random_day_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    return readings.random_day_sample(_readings(spark, base_dir))
+
+
+def holiday_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    return readings.holiday_flags(_readings(spark, base_dir), tables.holiday_calendar(spark, base_dir))
+
+
+def daily_statistics_long(spark: SparkSession, base_dir: str) -> DataFrame:
+    return readings.daily_statistics_long(_readings(spark, base_dir))

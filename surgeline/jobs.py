@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from surgeline import settings
-from surgeline.plans import performance, readings
+from surgeline.plans import performance, profiling, readings
 from surgeline.sources import tables
 
 
@@ -99,3 +99,28 @@ def holiday_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_statistics_long(spark: SparkSession, base_dir: str) -> DataFrame:
     return readings.daily_statistics_long(_readings(spark, base_dir))
+
+
+def metric_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.metric_catalogue(_readings(spark, base_dir), settings.CATALOGUE_START,
+                                      settings.CATALOGUE_END, settings.CATALOGUE_CUTOFF)
+
+
+def daily_metric_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.daily_metric_detection(_readings(spark, base_dir))
+
+
+def daily_last_reading(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.daily_last_reading(_readings(spark, base_dir))
+
+
+def cumulative_metric_detection(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.cumulative_metric_detection(_readings(spark, base_dir))
+
+
+def since_midnight_decreases(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.since_midnight_decreases(_readings(spark, base_dir))
+
+
+def metric_high_day_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.metric_high_day_label(readings.daily_statistics_long(_readings(spark, base_dir)))

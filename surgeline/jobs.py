@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from surgeline import settings
-from surgeline.plans import performance, profiling, readings
+from surgeline.plans import escalation, performance, profiling, readings
 from surgeline.sources import tables
 
 
@@ -124,3 +124,40 @@ def since_midnight_decreases(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def metric_high_day_label(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.metric_high_day_label(readings.daily_statistics_long(_readings(spark, base_dir)))
+
+
+def weighted_escalation_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    return escalation.weighted_escalation_score(_readings(spark, base_dir), settings.TRUST_WEIGHTS)
+
+
+def weighted_score_complete_orgs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return escalation.weighted_score_complete_orgs(_readings(spark, base_dir), settings.TRUST_WEIGHTS)
+
+
+def regression_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return escalation.regression_matrix(_readings(spark, base_dir), settings.TRUST_WEIGHTS,
+                                        settings.PREDICTOR_EXCLUDE_PATTERN)
+
+
+def rolling_origin_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    return escalation.rolling_origin_split(regression_matrix(spark, base_dir))
+
+
+def score_breach_overlay(spark: SparkSession, base_dir: str) -> DataFrame:
+    wide = escalation.weighted_score_wide(_readings(spark, base_dir), settings.TRUST_WEIGHTS)
+    span = escalation.score_stamp_span(wide).first()
+    breaches = performance.binary_breach_series(
+        tables.ed_visits(spark, base_dir), tables.ambulance_incidents(spark, base_dir),
+        span["first_day"], span["last_day"], settings.AE_SITES, settings.AMBULANCE_CCG)
+    return escalation.score_breach_overlay(wide, breaches)
+
+
+def provided_vs_calculated_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = _readings(spark, base_dir)
+    wide = escalation.weighted_score_wide(r, settings.TRUST_WEIGHTS)
+    return escalation.provided_vs_calculated_agreement(r, wide, settings.SYSTEM_ORG)
+
+
+def visit_department_occupancy_asof(spark: SparkSession, base_dir: str) -> DataFrame:
+    visits = performance.ae_departures(tables.ed_visits(spark, base_dir), sites=None)
+    return escalation.visit_department_occupancy_asof(visits, _readings(spark, base_dir))

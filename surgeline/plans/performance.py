@@ -117,8 +117,13 @@ def event_span(visits: DataFrame, incidents: DataFrame, sites: Sequence[str], cc
     return ae.unionByName(amb).agg(F.min("d").alias("first_day"), F.max("d").alias("last_day"))
 
 
-# Reference SQL (DuckDB) for the default settings, over the whole event span: shared steps.
-_PERFORMANCE_CTES = f"""
+# Reference SQL (DuckDB) for the default settings.
+_EVENT_SPAN = "SELECT min(CAST(ts AS DATE)) AS d0, max(CAST(ts AS DATE)) AS d1 FROM (SELECT ts FROM ae UNION ALL SELECT ts FROM amb)"
+
+
+def performance_ctes(span_sql: str = _EVENT_SPAN) -> str:
+    """Common table expressions up to the breach flags, for a grid span given as SQL (d0, d1)."""
+    return f"""
 ae AS (
   SELECT visit_id, site,
          try_strptime(CAST(departure_date AS VARCHAR) || ' ' || substr(departure_time, 1, 8),
@@ -147,11 +152,11 @@ amb AS (
   SELECT incident_id, ts, epoch_us(ts - start_ts) / 60e6 AS v FROM amb_raw
   WHERE epoch_us(ts - start_ts) / 60e6 >= 0
 ),
+span AS ({span_sql}),
 events AS (
-  SELECT ts, v, 'ae' AS type FROM ae WHERE ts IS NOT NULL
+  SELECT ts, v, 'ae' AS type FROM ae WHERE ts IS NOT NULL AND CAST(ts AS DATE) <= (SELECT d1 FROM span)
   UNION ALL SELECT ts, v, 'ambulance' AS type FROM amb
 ),
-span AS (SELECT min(CAST(ts AS DATE)) AS d0, max(CAST(ts AS DATE)) AS d1 FROM events),
 grid AS (
   SELECT unnest(generate_series(CAST(d0 AS TIMESTAMP), CAST(d1 AS TIMESTAMP) + INTERVAL 1 DAY,
                                 INTERVAL 3 HOUR)) AS time FROM span
@@ -168,6 +173,10 @@ flags AS (
   FROM series GROUP BY time
 )"""
 
+
+# The shared steps over the whole event span.
+_PERFORMANCE_CTES = performance_ctes()
+
 # Admitted departures at the configured sites.
 AE_DEPARTURES_SQL = f"""
 SELECT visit_id, site, ts AS departed_at, CAST(departure_time_since_arrival AS INTEGER) AS duration_min

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from surgeline import settings
-from surgeline.plans import escalation, performance, profiling, readings
+from surgeline.plans import escalation, evaluation, performance, profiling, readings
 from surgeline.sources import tables
 
 
@@ -161,3 +161,26 @@ def provided_vs_calculated_agreement(spark: SparkSession, base_dir: str) -> Data
 def visit_department_occupancy_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     visits = performance.ae_departures(tables.ed_visits(spark, base_dir), sites=None)
     return escalation.visit_department_occupancy_asof(visits, _readings(spark, base_dir))
+
+
+def roc_curve_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evaluation.roc_curve_points(tables.forecast_scores(spark, base_dir), "test")
+
+
+def roc_auc_by_config(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evaluation.roc_auc_by_config(tables.forecast_scores(spark, base_dir))
+
+
+def best_config_by_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evaluation.best_config_by_auc(roc_auc_by_config(spark, base_dir))
+
+
+def j_index_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
+    return evaluation.j_index_threshold(tables.forecast_scores(spark, base_dir))
+
+
+def confusion_status_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confusion calendar of the best validation config of every horizon."""
+    scores = tables.forecast_scores(spark, base_dir)
+    chosen = evaluation.best_config_by_auc(evaluation.roc_auc_by_config(scores))
+    return evaluation.confusion_status_calendar(scores, evaluation.j_index_threshold(scores), chosen)

@@ -4,12 +4,17 @@ deployment settings, and returns the job's DataFrame (lazy; nothing is collected
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from surgeline import settings
 from surgeline.plans import escalation, evaluation, performance, profiling, readings
-from surgeline.sources import tables
+from surgeline.operators.rolling import grid_bounds
+from surgeline.session import require_checkpoint_dir
+from surgeline.sources import responses, tables
+from surgeline.streaming import breach as stream_breach
+from surgeline.streaming import ingest as stream_ingest
 
 
 def _span(spark: SparkSession, base_dir: str) -> tuple[dt.date, dt.date]:
@@ -184,3 +189,48 @@ def confusion_status_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     scores = tables.forecast_scores(spark, base_dir)
     chosen = evaluation.best_config_by_auc(evaluation.roc_auc_by_config(scores))
     return evaluation.confusion_status_calendar(scores, evaluation.j_index_threshold(scores), chosen)
+
+
+def ingest_api_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return responses.parse_responses(tables.api_responses(spark, base_dir),
+                                     tables.metric_lookup(spark, base_dir),
+                                     tables.org_lookup(spark, base_dir))
+
+
+def api_refetch_list(spark: SparkSession, base_dir: str) -> DataFrame:
+    return responses.refetch_list(tables.api_responses(spark, base_dir))
+
+
+def _work_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of a job, under the cluster's shared checkpoint folder."""
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/surgeline/{name}/{uuid.uuid4().hex}"
+
+
+def streaming_ingest_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the streaming ingest over the landed responses to their end; return the store."""
+    work = _work_folder(spark, "streaming_ingest")
+    landing = tables.stream_path(spark, tables.table_path(base_dir, "api_responses"))
+    query = stream_ingest.start_ingest(spark, landing, tables.metric_lookup(spark, base_dir),
+                                       tables.org_lookup(spark, base_dir), f"{work}/store",
+                                       f"{work}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/store")
+
+
+def streaming_rolling_breach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the streaming rolling breach over the visits and incidents to their end; return the
+    grid times the watermark has closed."""
+    start, end = _span(spark, base_dir)
+    lo, hi = grid_bounds(start, end)
+    visits = spark.readStream.schema(tables.ed_visits(spark, base_dir).schema).parquet(
+        tables.stream_path(spark, tables.table_path(base_dir, "ed_visits")))
+    incidents = spark.readStream.schema(tables.ambulance_incidents(spark, base_dir).schema).parquet(
+        tables.stream_path(spark, tables.table_path(base_dir, "ambulance_incidents")))
+    stream = stream_breach.rolling_breach_stream(visits, incidents, settings.AE_SITES,
+                                                 settings.AMBULANCE_CCG, lo, hi)
+    work = _work_folder(spark, "streaming_rolling_breach")
+    query = (stream.writeStream.format("parquet").outputMode("append")
+             .option("path", f"{work}/out").option("checkpointLocation", f"{work}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/out")

@@ -71,3 +71,14 @@ def forecast_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def holiday_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "holiday_calendar")
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: folders as they are; a single file becomes a glob
+    matching just that file, so its parent folder serves as the stream's base folder."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return path[:-1] + "[" + path[-1] + "]"
+    return path

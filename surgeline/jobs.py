@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from surgeline import settings
-from surgeline.plans import escalation, evaluation, performance, profiling, readings
+from surgeline.plans import escalation, evaluation, features, performance, profiling, readings
 from surgeline.operators.rolling import grid_bounds
 from surgeline.session import require_checkpoint_dir
 from surgeline.sources import responses, tables
@@ -234,3 +234,67 @@ def streaming_rolling_breach(spark: SparkSession, base_dir: str) -> DataFrame:
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(f"{work}/out")
+
+
+def feature_name_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    return features.feature_name_map(_readings(spark, base_dir))
+
+
+def three_hour_padded_last_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return features.three_hour_padded_last_values(_readings(spark, base_dir))
+
+
+def time_series_signature(spark: SparkSession, base_dir: str) -> DataFrame:
+    return features.time_series_signature(_readings(spark, base_dir))
+
+
+def _label_breaches(spark: SparkSession, base_dir: str, r: DataFrame) -> DataFrame:
+    """Breach series over the readings' 3-hour bucket span."""
+    span = features.bucket_span(r).first()
+    return performance.binary_breach_series(
+        tables.ed_visits(spark, base_dir), tables.ambulance_incidents(spark, base_dir),
+        span["first_day"], span["last_day"], settings.AE_SITES, settings.AMBULANCE_CCG)
+
+
+def daily_labelled_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = _readings(spark, base_dir)
+    return features.daily_labelled_features(r, _label_breaches(spark, base_dir, r))
+
+
+def _lag_matrix(spark: SparkSession, base_dir: str, d: int) -> DataFrame:
+    """The lag matrix of horizon ``d``, checkpointed to the shared folder (reused several times)."""
+    require_checkpoint_dir(spark)
+    return features.lag_feature_matrix(daily_labelled_features(spark, base_dir), d).checkpoint()
+
+
+def lag_feature_matrix(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON) -> DataFrame:
+    return features.lag_feature_matrix(daily_labelled_features(spark, base_dir), d)
+
+
+def chronological_split(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON) -> DataFrame:
+    return features.chronological_split(lag_feature_matrix(spark, base_dir, d))
+
+
+def calendar_dummies(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON) -> DataFrame:
+    return features.calendar_dummies(lag_feature_matrix(spark, base_dir, d))
+
+
+def _matrix_and_split(spark: SparkSession, base_dir: str, d: int) -> tuple[DataFrame, DataFrame]:
+    m = _lag_matrix(spark, base_dir, d)
+    return m, features.chronological_split(m)
+
+
+def zero_variance_features(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON) -> DataFrame:
+    return features.zero_variance_features(*_matrix_and_split(spark, base_dir, d))
+
+
+def near_zero_variance_features(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON) -> DataFrame:
+    return features.near_zero_variance_features(*_matrix_and_split(spark, base_dir, d))
+
+
+def normalise_features(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON) -> DataFrame:
+    return features.normalise_features(*_matrix_and_split(spark, base_dir, d))
+
+
+def median_impute_features(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON) -> DataFrame:
+    return features.median_impute_features(*_matrix_and_split(spark, base_dir, d))

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from surgeline import settings
-from surgeline.plans import escalation, evaluation, features, performance, profiling, readings
+from surgeline.plans import escalation, evaluation, features, models, performance, profiling, readings
 from surgeline.operators.rolling import grid_bounds
 from surgeline.session import require_checkpoint_dir
 from surgeline.sources import responses, tables
@@ -298,3 +298,56 @@ def normalise_features(spark: SparkSession, base_dir: str, d: int = settings.DEF
 
 def median_impute_features(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON) -> DataFrame:
     return features.median_impute_features(*_matrix_and_split(spark, base_dir, d))
+
+
+def _model_frame(spark: SparkSession, base_dir: str, d: int) -> models.ModelFrame:
+    return models.model_frame(*_matrix_and_split(spark, base_dir, d))
+
+
+def high_correlation_filter(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON,
+                            cutoff: float = 0.9) -> DataFrame:
+    m, split = _matrix_and_split(spark, base_dir, d)
+    prepared = models.prepared_features(m, split).checkpoint()
+    return models.correlation_filtered(prepared, split, cutoff)
+
+
+def univariate_feature_filter(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON) -> DataFrame:
+    return models.univariate_filter(_model_frame(spark, base_dir, d))
+
+
+def recursive_feature_elimination(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON) -> DataFrame:
+    return models.recursive_feature_elimination(_model_frame(spark, base_dir, d))
+
+
+def _classifier(spark: SparkSession, base_dir: str, d: int, kind: str) -> tuple[models.ClassifierResult, list[dict]]:
+    frame = _model_frame(spark, base_dir, d)
+    grid = models.classifier_grid(kind, frame.n_features)
+    return models.tune_and_test(frame, kind, grid), grid
+
+
+def breach_classifier_elastic_net(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON) -> DataFrame:
+    return _classifier(spark, base_dir, d, "elastic_net")[0].predictions
+
+
+def breach_classifier_random_forest(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON) -> DataFrame:
+    return _classifier(spark, base_dir, d, "random_forest")[0].predictions
+
+
+def hyperparameter_grid_search(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON,
+                               kind: str = "elastic_net") -> DataFrame:
+    result, grid = _classifier(spark, base_dir, d, kind)
+    return models.grid_table(result, grid)
+
+
+def multi_horizon_breach_models(spark: SparkSession, base_dir: str, horizons: tuple[int, ...] = settings.HORIZONS,
+                                kind: str = "elastic_net") -> DataFrame:
+    """One classifier per horizon, each on its own lag table; test predictions are kept per horizon
+    in the returned summary's source results."""
+    results = {d: _classifier(spark, base_dir, d, kind)[0] for d in horizons}
+    return models.horizon_summary(results)
+
+
+def escalation_score_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
+    matrix = regression_matrix(spark, base_dir).checkpoint()
+    split = escalation.rolling_origin_split(matrix)
+    return models.score_regressor(matrix, split)[0]

@@ -35,3 +35,6 @@ CATALOGUE_CUTOFF = "2024-04-01"
 
 # Forecast horizon (days ahead) of the single-horizon model jobs.
 DEFAULT_HORIZON = 1
+
+# Forecast horizons (days ahead) of the multi-horizon model job.
+HORIZONS = tuple(range(1, 11))

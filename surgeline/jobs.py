@@ -261,10 +261,13 @@ def daily_labelled_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return features.daily_labelled_features(r, _label_breaches(spark, base_dir, r))
 
 
-def _lag_matrix(spark: SparkSession, base_dir: str, d: int) -> DataFrame:
-    """The lag matrix of horizon ``d``, checkpointed to the shared folder (reused several times)."""
+def _lag_matrix(spark: SparkSession, base_dir: str, d: int, daily: DataFrame | None = None) -> DataFrame:
+    """The lag matrix of horizon ``d``, checkpointed to the shared folder (reused several times).
+    ``daily`` passes daily labelled features already computed for another horizon."""
     require_checkpoint_dir(spark)
-    return features.lag_feature_matrix(daily_labelled_features(spark, base_dir), d).checkpoint()
+    if daily is None:
+        daily = daily_labelled_features(spark, base_dir)
+    return features.lag_feature_matrix(daily, d).checkpoint()
 
 
 def lag_feature_matrix(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON) -> DataFrame:
@@ -279,8 +282,9 @@ def calendar_dummies(spark: SparkSession, base_dir: str, d: int = settings.DEFAU
     return features.calendar_dummies(lag_feature_matrix(spark, base_dir, d))
 
 
-def _matrix_and_split(spark: SparkSession, base_dir: str, d: int) -> tuple[DataFrame, DataFrame]:
-    m = _lag_matrix(spark, base_dir, d)
+def _matrix_and_split(spark: SparkSession, base_dir: str, d: int,
+                      daily: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    m = _lag_matrix(spark, base_dir, d, daily)
     return m, features.chronological_split(m)
 
 
@@ -300,8 +304,8 @@ def median_impute_features(spark: SparkSession, base_dir: str, d: int = settings
     return features.median_impute_features(*_matrix_and_split(spark, base_dir, d))
 
 
-def _model_frame(spark: SparkSession, base_dir: str, d: int) -> models.ModelFrame:
-    return models.model_frame(*_matrix_and_split(spark, base_dir, d))
+def _model_frame(spark: SparkSession, base_dir: str, d: int, daily: DataFrame | None = None) -> models.ModelFrame:
+    return models.model_frame(*_matrix_and_split(spark, base_dir, d, daily))
 
 
 def high_correlation_filter(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON,
@@ -319,8 +323,9 @@ def recursive_feature_elimination(spark: SparkSession, base_dir: str, d: int = s
     return models.recursive_feature_elimination(_model_frame(spark, base_dir, d))
 
 
-def _classifier(spark: SparkSession, base_dir: str, d: int, kind: str) -> tuple[models.ClassifierResult, list[dict]]:
-    frame = _model_frame(spark, base_dir, d)
+def _classifier(spark: SparkSession, base_dir: str, d: int, kind: str,
+                daily: DataFrame | None = None) -> tuple[models.ClassifierResult, list[dict]]:
+    frame = _model_frame(spark, base_dir, d, daily)
     grid = models.classifier_grid(kind, frame.n_features)
     return models.tune_and_test(frame, kind, grid), grid
 
@@ -341,9 +346,11 @@ def hyperparameter_grid_search(spark: SparkSession, base_dir: str, d: int = sett
 
 def multi_horizon_breach_models(spark: SparkSession, base_dir: str, horizons: tuple[int, ...] = settings.HORIZONS,
                                 kind: str = "elastic_net") -> DataFrame:
-    """One classifier per horizon, each on its own lag table; test predictions are kept per horizon
-    in the returned summary's source results."""
-    results = {d: _classifier(spark, base_dir, d, kind)[0] for d in horizons}
+    """One classifier per horizon, each on its own lag table built from one shared, checkpointed
+    table of daily labelled features."""
+    require_checkpoint_dir(spark)
+    daily = daily_labelled_features(spark, base_dir).checkpoint()
+    results = {d: _classifier(spark, base_dir, d, kind, daily)[0] for d in horizons}
     return models.horizon_summary(results)
 
 

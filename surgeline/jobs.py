@@ -4,6 +4,7 @@ deployment settings, and returns the job's DataFrame (lazy; nothing is collected
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from surgeline.sources import responses, tables
 from surgeline.streaming import breach as stream_breach
 from surgeline.streaming import ingest as stream_ingest
 
+log = logging.getLogger("surgeline.jobs")
+
 
 def _span(spark: SparkSession, base_dir: str) -> tuple[dt.date, dt.date]:
     """First and last day of the admitted visits and allocations: the default grid span."""
@@ -327,7 +330,10 @@ def _classifier(spark: SparkSession, base_dir: str, d: int, kind: str,
                 daily: DataFrame | None = None) -> tuple[models.ClassifierResult, list[dict]]:
     frame = _model_frame(spark, base_dir, d, daily)
     grid = models.classifier_grid(kind, frame.n_features)
-    return models.tune_and_test(frame, kind, grid), grid
+    result = models.tune_and_test(frame, kind, grid)
+    log.info("%s horizon %d: chosen %s, validation ROC AUC %s, test ROC AUC %s",
+             kind, d, result.model_config, result.validation_auc, result.test_auc)
+    return result, grid
 
 
 def breach_classifier_elastic_net(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON) -> DataFrame:
@@ -357,4 +363,6 @@ def multi_horizon_breach_models(spark: SparkSession, base_dir: str, horizons: tu
 def escalation_score_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
     matrix = regression_matrix(spark, base_dir).checkpoint()
     split = escalation.rolling_origin_split(matrix)
-    return models.score_regressor(matrix, split)[0]
+    table, accuracy = models.score_regressor(matrix, split)
+    log.info("escalation score regressor, test buckets: %s", accuracy.first().asDict())
+    return table

@@ -138,6 +138,10 @@ def weighted_escalation_score(spark: SparkSession, base_dir: str) -> DataFrame:
     return escalation.weighted_escalation_score(_readings(spark, base_dir), settings.TRUST_WEIGHTS)
 
 
+def escalation_points_by_trust(spark: SparkSession, base_dir: str) -> DataFrame:
+    return escalation.escalation_points_by_trust(_readings(spark, base_dir), settings.TRUST_WEIGHTS)
+
+
 def weighted_score_complete_orgs(spark: SparkSession, base_dir: str) -> DataFrame:
     return escalation.weighted_score_complete_orgs(_readings(spark, base_dir), settings.TRUST_WEIGHTS)
 
@@ -200,6 +204,18 @@ def ingest_api_responses(spark: SparkSession, base_dir: str) -> DataFrame:
                                      tables.org_lookup(spark, base_dir))
 
 
+def readings_store_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the landed responses into a new readings store, then run the load again as a restart
+    would (it finds nothing new); return the store's readings."""
+    work = _work_folder(spark, "readings_store")
+    args = (tables.api_responses(spark, base_dir), tables.metric_lookup(spark, base_dir),
+            tables.org_lookup(spark, base_dir), f"{work}/store", f"{work}/ledger")
+    for _ in range(2):
+        report = responses.load_responses(spark, *args).collect()
+        log.info("responses loaded without rows, by status: %s", [r.asDict() for r in report])
+    return responses.read_store(spark, f"{work}/store", f"{work}/ledger")
+
+
 def api_refetch_list(spark: SparkSession, base_dir: str) -> DataFrame:
     return responses.refetch_list(tables.api_responses(spark, base_dir))
 

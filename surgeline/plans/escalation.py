@@ -85,6 +85,17 @@ def weighted_score_complete_orgs(readings: DataFrame,
     return grid.join(scores, on="bucket", how="left")
 
 
+def escalation_points_by_trust(readings: DataFrame, weights: dict[str, float] = TRUST_WEIGHTS) -> DataFrame:
+    """(date, one column per weighted trust): each trust's points score at every reporting time of
+    any weighted trust, null where that trust sent nothing at that time.
+
+    The pivot values are the configured trusts, so Spark skips the extra job that finds them and
+    the output schema does not depend on the data.
+    """
+    return (_trust_points(readings, weights)
+            .groupBy("date").pivot("metrics_org", list(weights)).agg(F.first("value")))
+
+
 def score_stamp_span(wide_score: DataFrame) -> DataFrame:
     """One row (first_day, last_day) of the score stamps."""
     return wide_score.agg(F.min(F.to_date("date")).alias("first_day"),
@@ -247,3 +258,11 @@ o AS (SELECT metrics_org AS org, date AS reading_time, max(value) AS occupancy F
       WHERE metric_name = '{OCCUPANCY_METRIC}' AND date IS NOT NULL AND value IS NOT NULL GROUP BY ALL)
 SELECT visit_id, site, departed_at, reading_time, occupancy
 FROM vv ASOF LEFT JOIN o ON vv.org = o.org AND vv.departed_at >= o.reading_time"""
+
+# Points score of every weighted trust per reporting time, one column per trust.
+ESCALATION_POINTS_BY_TRUST_SQL = f"""
+WITH per AS (SELECT metrics_org AS org, date, max(value) AS value FROM pressure_readings
+             WHERE metric_name = '{ESCALATION_POINTS_METRIC}' AND date IS NOT NULL AND metrics_org IN ({_ORGS})
+             GROUP BY ALL)
+SELECT date, {", ".join(f"max(value) FILTER (WHERE org = '{o}') AS \"{o}\"" for o in TRUST_WEIGHTS)}
+FROM per GROUP BY date"""

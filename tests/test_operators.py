@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 import statistics
 
 from pyspark.sql import functions as F
@@ -106,3 +107,28 @@ def test_parse_responses_odd_records(spark):
         (T(2025, 1, 1, 10, 0), "Beds", "Trust A", 12.5)
     assert [r["date"] for r in rows[1:]] == [None, None, None]
     assert sorted((r["value"] is None) for r in rows[1:]) == [False, True, True]
+
+
+def test_approximate_rolling_median_rank_bound(spark):
+    # made-up dense events: windows of several hundred rows with many repeated values
+    rnd = random.Random(5)
+    events = [(T(2024, 1, 1) + dt.timedelta(minutes=rnd.randrange(0, 3 * 24 * 60)), float(rnd.randrange(0, 50)))
+              for _ in range(3000)]
+    df = spark.createDataFrame(events, "ts timestamp_ntz, v double").withColumn("g", F.lit("x"))
+    lo, hi = T(2024, 1, 1), T(2024, 1, 4)
+    approx = {r["time"]: r["medianval"] for r in rolling_median(df, "ts", "v", ["g"], lo, hi, approx=True).collect()}
+    exact_times = {r["time"] for r in rolling_median(df, "ts", "v", ["g"], lo, hi).collect()}
+    assert set(approx) == exact_times
+    for t, m in approx.items():
+        vals = sorted(v for ts, v in events if t - dt.timedelta(hours=24) <= ts <= t)
+        n = len(vals)
+        if n < 100:
+            assert m == statistics.median(vals), (t, n, m)
+            continue
+        below = sum(v < m for v in vals)
+        upto = sum(v <= m for v in vals)
+        assert upto > below, "the median must be a value of the window"
+        centre = (n + 1) / 2
+        # some rank r of the value (below+1 .. upto) lies within 1% of n of the median rank
+        nearest = min(max(centre, below + 1), upto)
+        assert abs(nearest - centre) <= 0.01 * n + 1e-9, (t, n, m)

@@ -199,23 +199,22 @@ def confusion_status_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_api_responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    return responses.parse_responses(tables.api_responses(spark, base_dir),
-                                     tables.metric_lookup(spark, base_dir),
-                                     tables.org_lookup(spark, base_dir))
-
-
-def readings_store_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load the landed responses into a new readings store, then run the load again as a restart
-    would (it finds nothing new); return the store's readings."""
+    """Load the landed responses into a new readings store (created with the six-column schema),
+    then run the load again as a restart would: responses already in the ledger are not loaded
+    twice. Logs the responses that gave no rows, by status; returns the store's readings."""
     work = _work_folder(spark, "readings_store")
     args = (tables.api_responses(spark, base_dir), tables.metric_lookup(spark, base_dir),
             tables.org_lookup(spark, base_dir), f"{work}/store", f"{work}/ledger")
-    for _ in range(2):
+    for attempt in ("load", "restart"):
         report = responses.load_responses(spark, *args).collect()
-        log.info("responses loaded without rows, by status: %s", [r.asDict() for r in report])
+        log.info("%s: responses that gave no rows, by status: %s", attempt, [r.asDict() for r in report])
     return responses.read_store(spark, f"{work}/store", f"{work}/ledger")
 
 
+def request_chunk_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return responses.request_chunk_plan(tables.api_responses(spark, base_dir))
+
+
 def api_refetch_list(spark: SparkSession, base_dir: str) -> DataFrame:
     return responses.refetch_list(tables.api_responses(spark, base_dir))
 

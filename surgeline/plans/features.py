@@ -94,10 +94,11 @@ def daily_labelled_features(readings: DataFrame, breaches: DataFrame) -> DataFra
     daily = (labelled.groupBy(day_before_midnight("bucket").alias("date"), "breach", "feature")
              .agg(F.avg("value").alias("mean"), F.min("value").alias("min"), F.max("value").alias("max")))
     # Dense completion: every feature on every labelled day. The day side is one row per day of
-    # the span (bounded by the calendar, not by the data volume), so it is broadcast.
+    # the span (bounded by the calendar, not by the data volume); AQE broadcasts it by its
+    # measured size.
     days = daily.select("date", "breach").distinct()
     features = daily.select("feature").distinct()
-    complete = (features.crossJoin(F.broadcast(days))
+    complete = (features.crossJoin(days)
                 .join(daily, on=["date", "breach", "feature"], how="left"))
     for stat in DAILY_STATS:
         complete = fill_down_up(complete, ["feature"], ["date"], stat)

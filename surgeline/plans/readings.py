@@ -129,12 +129,13 @@ def random_day_sample(readings: DataFrame, draws: int = 10, seed: int = 20240101
 def holiday_flags(readings: DataFrame, holidays: DataFrame) -> DataFrame:
     """Holiday and weekday flags of every day with readings.
 
-    The holiday calendar is a small fixed list (one row per public holiday), so it is broadcast.
+    The holiday calendar is a small fixed list (one row per public holiday); the planner broadcasts
+    it by its measured size.
     """
     days = readings.where(F.col("date").isNotNull()).select(F.to_date("date").alias("day")).distinct()
     cal = holidays.select(F.col("holiday_date").alias("day"), "holiday_name")
     d = F.col("day")
-    return (days.join(F.broadcast(cal), on="day", how="left")
+    return (days.join(cal, on="day", how="left")
             .select("day", F.col("holiday_name").isNotNull().alias("is_holiday"), "holiday_name",
                     iso_weekday(d).alias("weekday"), (iso_weekday(d) >= 6).alias("is_weekend")))
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -366,12 +367,18 @@ def hyperparameter_grid_search(spark: SparkSession, base_dir: str, d: int = sett
 
 
 def multi_horizon_breach_models(spark: SparkSession, base_dir: str, horizons: tuple[int, ...] = settings.HORIZONS,
-                                kind: str = "elastic_net") -> DataFrame:
+                                kind: str = "elastic_net", parallel_horizons: int = 3) -> DataFrame:
     """One classifier per horizon, each on its own lag table built from one shared, checkpointed
     table of daily labelled features."""
     require_checkpoint_dir(spark)
     daily = daily_labelled_features(spark, base_dir).checkpoint()
-    results = {d: _classifier(spark, base_dir, d, kind, daily)[0] for d in horizons}
+
+    def fit(d: int) -> tuple[int, models.ClassifierResult]:
+        return d, _classifier(spark, base_dir, d, kind, daily)[0]
+
+    # Horizons are independent: several run at once so their many short Spark jobs overlap.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_horizons, len(horizons)))) as pool:
+        results = dict(pool.map(fit, horizons))
     return models.horizon_summary(results)
 
 

@@ -9,6 +9,7 @@ import statistics
 from pyspark.sql import functions as F
 
 from surgeline.operators.asof import asof_join
+from surgeline.operators.dense import dense_arrays
 from surgeline.operators.fill import fill_down_up
 from surgeline.operators.grid import pad_series
 from surgeline.operators.rolling import expand_to_grid, rolling_median
@@ -132,3 +133,15 @@ def test_approximate_rolling_median_rank_bound(spark):
         # some rank r of the value (below+1 .. upto) lies within 1% of n of the median rank
         nearest = min(max(centre, below + 1), upto)
         assert abs(nearest - centre) <= 0.01 * n + 1e-9, (t, n, m)
+
+
+def test_dense_arrays_fill_and_order(spark):
+    cells = spark.createDataFrame([("d1", 2, 5.0), ("d1", 0, 1.0), ("d2", 1, None), ("d2", 3, 4.0)],
+                                  "row string, idx int, value double")
+    index = spark.createDataFrame([(i, 10.0 * i) for i in range(4)], "idx int, med double")
+    rows = spark.createDataFrame([("d1",), ("d2",), ("d3",)], "row string")
+    got = {r["row"]: r["values"] for r in
+           dense_arrays(cells, "row", index, "idx", "value", fill=F.col("med"), rows=rows).collect()}
+    assert got == {"d1": [1.0, 10.0, 5.0, 30.0], "d2": [0.0, 10.0, 20.0, 4.0], "d3": [0.0, 10.0, 20.0, 30.0]}
+    plain = {r["row"]: r["values"] for r in dense_arrays(cells, "row", index.select("idx"), "idx", "value").collect()}
+    assert plain == {"d1": [1.0, 0.0, 5.0, 0.0], "d2": [0.0, 0.0, 0.0, 4.0]}

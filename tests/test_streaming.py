@@ -48,3 +48,15 @@ def test_restart_neither_loses_nor_repeats(spark, repeat_within):
     expected = sorted(set(tuple(r) for r in parse_responses(first.unionByName(second), metrics, orgs).collect()), key=str)
     assert got == expected
     assert n_first == len(expected) == 4
+
+
+def test_streaming_breach_agrees_with_batch(spark, sf0001):
+    from surgeline import jobs
+    batch = {r["time"]: r["breach"] for r in jobs.binary_breach_series(spark, sf0001).collect()}
+    stream = {r["time"]: r["breach"] for r in jobs.streaming_rolling_breach(spark, sf0001).collect()}
+    assert stream, "the stream closed no grid time"
+    assert set(stream) <= set(batch)
+    assert all(stream[t] == batch[t] for t in stream)
+    # only the newest grid times, still open behind the watermark, may be missing
+    missing = sorted(set(batch) - set(stream))
+    assert all(t > max(stream) for t in missing)

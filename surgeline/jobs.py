@@ -343,10 +343,10 @@ def recursive_feature_elimination(spark: SparkSession, base_dir: str, d: int = s
 
 
 def _classifier(spark: SparkSession, base_dir: str, d: int, kind: str,
-                daily: DataFrame | None = None) -> tuple[models.ClassifierResult, list[dict]]:
+                daily: DataFrame | None = None, refit: bool = True) -> tuple[models.ClassifierResult, list[dict]]:
     frame = _model_frame(spark, base_dir, d, daily)
     grid = models.classifier_grid(kind, frame.n_features)
-    result = models.tune_and_test(frame, kind, grid)
+    result = models.tune_and_test(frame, kind, grid, refit=refit)
     log.info("%s horizon %d: chosen %s, validation ROC AUC %s, test ROC AUC %s",
              kind, d, result.model_config, result.validation_auc, result.test_auc)
     return result, grid
@@ -362,7 +362,7 @@ def breach_classifier_random_forest(spark: SparkSession, base_dir: str, d: int =
 
 def hyperparameter_grid_search(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON,
                                kind: str = "elastic_net") -> DataFrame:
-    result, grid = _classifier(spark, base_dir, d, kind)
+    result, grid = _classifier(spark, base_dir, d, kind, refit=False)
     return models.grid_table(result, grid)
 
 

@@ -9,6 +9,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surgeline import settings
 from surgeline.plans import escalation, evaluation, features, models, performance, profiling, readings
@@ -135,8 +136,20 @@ def metric_high_day_label(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.metric_high_day_label(readings.daily_statistics_long(_readings(spark, base_dir)))
 
 
+def _escalation_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The readings of the escalation metrics only, written once to the shared folder.
+
+    The score reads its input several times (both sides of an as-of join, twice each); these
+    metrics are a small share of the store, so one filtered scan plus a small written table
+    replaces several scans of the whole store.
+    """
+    require_checkpoint_dir(spark)
+    metrics = [settings.ESCALATION_POINTS_METRIC, settings.PROVIDED_LEVEL_METRIC]
+    return _readings(spark, base_dir).where(F.col("metric_name").isin(metrics)).checkpoint()
+
+
 def weighted_escalation_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    return escalation.weighted_escalation_score(_readings(spark, base_dir), settings.TRUST_WEIGHTS)
+    return escalation.weighted_escalation_score(_escalation_readings(spark, base_dir), settings.TRUST_WEIGHTS)
 
 
 def escalation_points_by_trust(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,7 +157,7 @@ def escalation_points_by_trust(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weighted_score_complete_orgs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return escalation.weighted_score_complete_orgs(_readings(spark, base_dir), settings.TRUST_WEIGHTS)
+    return escalation.weighted_score_complete_orgs(_escalation_readings(spark, base_dir), settings.TRUST_WEIGHTS)
 
 
 def regression_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -157,7 +170,7 @@ def rolling_origin_split(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_breach_overlay(spark: SparkSession, base_dir: str) -> DataFrame:
-    wide = escalation.weighted_score_wide(_readings(spark, base_dir), settings.TRUST_WEIGHTS)
+    wide = escalation.weighted_score_wide(_escalation_readings(spark, base_dir), settings.TRUST_WEIGHTS)
     span = escalation.score_stamp_span(wide).first()
     breaches = performance.binary_breach_series(
         tables.ed_visits(spark, base_dir), tables.ambulance_incidents(spark, base_dir),
@@ -166,7 +179,7 @@ def score_breach_overlay(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def provided_vs_calculated_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
-    r = _readings(spark, base_dir)
+    r = _escalation_readings(spark, base_dir)
     wide = escalation.weighted_score_wide(r, settings.TRUST_WEIGHTS)
     return escalation.provided_vs_calculated_agreement(r, wide, settings.SYSTEM_ORG)
 

@@ -9,7 +9,7 @@ import statistics
 from pyspark.sql import functions as F
 
 from surgeline.operators.asof import asof_join
-from surgeline.operators.dense import dense_arrays
+from surgeline.operators.dense import consecutive_index, dense_arrays
 from surgeline.operators.fill import fill_down_up
 from surgeline.operators.grid import pad_series
 from surgeline.operators.rolling import expand_to_grid, rolling_median
@@ -145,3 +145,10 @@ def test_dense_arrays_fill_and_order(spark):
     assert got == {"d1": [1.0, 10.0, 5.0, 30.0], "d2": [0.0, 10.0, 20.0, 4.0], "d3": [0.0, 10.0, 20.0, 30.0]}
     plain = {r["row"]: r["values"] for r in dense_arrays(cells, "row", index.select("idx"), "idx", "value").collect()}
     assert plain == {"d1": [1.0, 0.0, 5.0, 0.0], "d2": [0.0, 0.0, 0.0, 4.0]}
+
+
+def test_consecutive_index_over_many_partitions(spark):
+    names = [f"f{i:04d}" for i in range(0, 3000, 7)]
+    df = spark.createDataFrame([(n,) for n in reversed(names)], "feature string").repartition(13)
+    got = sorted((r["idx"], r["feature"]) for r in consecutive_index(df, "feature").collect())
+    assert got == list(enumerate(names))

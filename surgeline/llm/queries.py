@@ -13,10 +13,14 @@ from surgeline.llm.byte_bpe import encode_documents
 from surgeline.llm.decontamination import leaked_passages
 from surgeline.llm.digest_index import DigestIndex, bucket_count
 from surgeline.llm.host_reputation import Rule, judge_urls, url_parts
+from surgeline.llm.labelled import held_out
+from surgeline.llm.markov_model import language_model_scores
 from surgeline.llm.near_duplicates import near_duplicates
 from surgeline.llm.personal_data import PATTERNS, personal_data, spans_of
 from surgeline.llm.piece_counts import piece_counts
+from surgeline.llm.quality_network import quality_scores, train_quality
 from surgeline.llm.storage import shared_path
+from surgeline.llm.toxicity import toxicity_scores, train_toxicity
 from surgeline.sources.tables import read_table
 
 URL_RULES = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
@@ -70,3 +74,25 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     outcomes = (pages.select(host.alias("host"), F.regexp_extract(path, r"/([0-9]+)(?:/|\.html)?$", 1).try_cast("bigint").alias("doc_id"))
                 .join(labels, "doc_id").select("host", "bad"))
     return judge_urls(pages, outcomes, URL_RULES)
+
+
+def _labelled_scores(scores: DataFrame, folds: int, fold: int) -> DataFrame:
+    return scores.select("doc_id", held_out("doc_id", folds, fold).alias("held_out"), "score",
+                         F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is of good quality, learned from three quarters of the labels."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return _labelled_scores(quality_scores(docs, train_quality(docs, labels, ~held_out("doc_id", 4, 2))), 4, 2)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic, learned from two thirds of the labels."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return _labelled_scores(toxicity_scores(docs, train_toxicity(docs, labels, ~held_out("doc_id", 3, 1))), 3, 1)
+
+
+def document_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each document by a hidden Markov model of six sevenths of them."""
+    return language_model_scores(read_table(spark, folder, "documents"), held_out("doc_id", 7, 2))

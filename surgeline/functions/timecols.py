@@ -68,7 +68,7 @@ def week_of_seven_days(d) -> Column:
     return (F.floor((F.dayofyear(c) - 1) / 7) + 1).cast("int")
 
 
-_STAMP_RE = r"^(\d{4})-(\d{2})-(\d{2})%s(\d{2}):(\d{2}):(\d{2})%s$"
+_STAMP_RE = r"^(\d{4})-(\d{2})-(\d{2})%s(\d{2}):(\d{2}):(\d{2})%s\z"
 
 
 def parse_wall_clock(text, separator: str = " ", fraction: bool = True) -> Column:

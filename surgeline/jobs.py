@@ -205,10 +205,13 @@ def j_index_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
     return evaluation.j_index_threshold(tables.forecast_scores(spark, base_dir))
 
 
-def confusion_status_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Confusion calendar of the best validation config of every horizon."""
+def confusion_status_calendar(spark: SparkSession, base_dir: str, model_config: str | None = None,
+                              horizon_days: int = settings.DEFAULT_HORIZON) -> DataFrame:
+    """Confusion calendar of one model: ``model_config``, by default the best validation config of
+    the horizon."""
     scores = tables.forecast_scores(spark, base_dir)
-    chosen = evaluation.best_config_by_auc(evaluation.roc_auc_by_config(scores))
+    chosen = (evaluation.best_validation_config(evaluation.roc_auc_by_config(scores), horizon_days) if model_config is None
+              else spark.createDataFrame([(model_config, horizon_days)], "model_config string, horizon_days int"))
     return evaluation.confusion_status_calendar(scores, evaluation.j_index_threshold(scores), chosen)
 
 
@@ -251,7 +254,7 @@ def streaming_ingest_responses(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def streaming_rolling_breach(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the streaming rolling breach over the visits and incidents to their end; return the
-    grid times the watermark has closed."""
+    latest state of every grid time, the newest included."""
     start, end = _span(spark, base_dir)
     lo, hi = grid_bounds(start, end)
     visits = spark.readStream.schema(tables.ed_visits(spark, base_dir).schema).parquet(
@@ -261,11 +264,8 @@ def streaming_rolling_breach(spark: SparkSession, base_dir: str) -> DataFrame:
     stream = stream_breach.rolling_breach_stream(visits, incidents, settings.AE_SITES,
                                                  settings.AMBULANCE_CCG, lo, hi)
     work = _work_folder(spark, "streaming_rolling_breach")
-    query = (stream.writeStream.format("parquet").outputMode("append")
-             .option("path", f"{work}/out").option("checkpointLocation", f"{work}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(f"{work}/out")
+    stream_breach.start_rolling_breach(stream, f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    return stream_breach.current_breaches(spark, f"{work}/out")
 
 
 def feature_name_map(spark: SparkSession, base_dir: str) -> DataFrame:

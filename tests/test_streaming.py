@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import statistics
 import tempfile
 
 import pytest
@@ -54,9 +55,50 @@ def test_streaming_breach_agrees_with_batch(spark, sf0001):
     from surgeline import jobs
     batch = {r["time"]: r["breach"] for r in jobs.binary_breach_series(spark, sf0001).collect()}
     stream = {r["time"]: r["breach"] for r in jobs.streaming_rolling_breach(spark, sf0001).collect()}
-    assert stream, "the stream closed no grid time"
-    assert set(stream) <= set(batch)
-    assert all(stream[t] == batch[t] for t in stream)
-    # only the newest grid times, still open behind the watermark, may be missing
-    missing = sorted(set(batch) - set(stream))
-    assert all(t > max(stream) for t in missing)
+    assert stream == batch
+
+
+def test_streaming_breach_over_several_batches_with_a_slow_source(spark):
+    """Made-up visits and incidents arrive day by day, the incidents a day late: every grid time has
+    the median of its whole window, the newest too."""
+    from surgeline.streaming import breach
+    work = tempfile.mkdtemp(prefix="surgeline-breach-")
+    visit_fields = ("visit_id long, site string, departure_time_since_arrival int, departure_date date, "
+                    "departure_time string, decision_to_admit_date date")
+    incident_fields = "incident_id long, ccg string, outcome string, incident_colour string, clock_start string, first_resource_allocated string"
+    first = dt.datetime(2024, 1, 1)
+    expected = {}
+    for day in range(5):
+        stamps = [first + dt.timedelta(days=day, hours=h) for h in (1, 9, 20)]
+        visits = [(day * 3 + k, "AAA01", 100 + 40 * day + k, t.date(), t.strftime("%H:%M:%S.0000000"), t.date()) for k, t in enumerate(stamps)]
+        for row, t in zip(visits, stamps):
+            for step in range(60):
+                grid = first + dt.timedelta(hours=3 * step)
+                if t <= grid <= t + dt.timedelta(hours=24):
+                    expected.setdefault(grid, []).append(row[2])
+        spark.createDataFrame(visits, visit_fields).coalesce(1).write.parquet(f"{work}/visits/day={day}")
+        late = [t - dt.timedelta(days=1) for t in stamps] if day else []
+        spark.createDataFrame([(day * 3 + k, "X", "See & Treat", "Category 2", str(t), str(t + dt.timedelta(minutes=30))) for k, t in enumerate(late)],
+                              incident_fields).coalesce(1).write.parquet(f"{work}/incidents/day={day}")
+        stream = breach.rolling_breach_stream(
+            spark.readStream.schema(visit_fields).parquet(f"{work}/visits/day=*"), spark.readStream.schema(incident_fields).parquet(f"{work}/incidents/day=*"),
+            ["AAA01"], "X", first, first + dt.timedelta(days=7))
+        breach.start_rolling_breach(stream, f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    got = {r["time"]: r["ae_median"] for r in breach.current_breaches(spark, f"{work}/out").collect() if r["ae_median"] is not None}
+    assert got == {t: statistics.median(v) for t, v in expected.items()}
+
+
+@pytest.mark.parametrize("body, rows", [("\n {0}\n", 1), ("{0} and more", 0), ("{0}]", 0), ("[{{", 0), ("Too many", 0)])
+def test_only_whole_arrays_are_parsed(spark, body, rows):
+    # made-up bodies: white space around the array is fine, other text or a cut-off array is not
+    metrics = spark.createDataFrame([(1, "Beds")], "code long, name string")
+    orgs = spark.createDataFrame([("AAA", "Trust A")], "code string, name string")
+    text = body.format(_body((1, "AAA", "2025-01-01T10:00:00", "5")))
+    assert parse_responses(_responses(spark, [(1, 200, text)]), metrics, orgs).count() == rows
+
+
+def test_stamp_with_trailing_line_break_is_null(spark):
+    metrics = spark.createDataFrame([(1, "Beds")], "code long, name string")
+    orgs = spark.createDataFrame([("AAA", "Trust A")], "code string, name string")
+    row = parse_responses(_responses(spark, [(1, 200, _body((1, "AAA", "2025-01-01T10:00:00\\n", "5")))]), metrics, orgs).first()
+    assert row["date"] is None

@@ -27,10 +27,10 @@ from surgeline.llm.words import PUNCTUATION_TABLE, as_bytes, mix, run_hashes, wo
 
 RUN_WORDS = 3
 MIN_WORDS = 5
-SAMPLED_POSITIONS = 4
+SAMPLED_POSITIONS = 3
 #: Share of output positions in which texts at the allowed edit distance may differ, as measured
 #: on random edits (tests check the recall that follows).
-HAMMING_SHARE = 0.5
+HAMMING_SHARE = 0.6
 TARGET_RECALL = 0.99
 BLOCK_WORDS = 2_000_000  # benchmark words compared in one pass over the documents
 
@@ -59,9 +59,9 @@ def cgk_samples(windows: np.ndarray, lengths: np.ndarray, seeds: np.ndarray, sam
 
 
 def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
-    """Fewest word insertions, deletions and replacements that turn ``a`` into a beginning of
-    ``b``; ``most`` + 1 if there are more. The free end lets a window be longer than its item."""
-    row = np.arange(len(b) + 1)
+    """Fewest word insertions, deletions and replacements that turn ``a`` into some part of ``b``;
+    ``most`` + 1 if there are more."""
+    row = np.zeros(len(b) + 1, np.int64)
     steps = np.arange(len(b) + 1)
     for i, word in enumerate(a, 1):
         cost = np.minimum(row[:-1] + (b != word), row[1:] + 1)
@@ -106,7 +106,7 @@ class PassageFinder:
         place = np.sort((item << 40) + start + (1 << 20))
         most = self.edits[place >> 40]
         enough = self.lengths[place >> 40] - RUN_WORDS + 1 - RUN_WORDS * most
-        shared = np.searchsorted(place, place + most, side="right") - np.searchsorted(place, place)
+        shared = np.searchsorted(place, place + most, side="right") - np.searchsorted(place, place - most)
         place = np.unique(place[shared >= enough])
         return place >> 40, np.maximum((place & ((1 << 40) - 1)) - (1 << 20), 0)
 
@@ -115,24 +115,23 @@ class PassageFinder:
         of every item found."""
         if not len(self.words):
             return []
-        hits = []  # text, item, start, the window and what follows it
+        hits = []  # text, item, start, the window, and the window with what stands around it
         for number, text in enumerate(texts):
             words = word_hashes(text.lower().encode(), PUNCTUATION_TABLE)
             if len(words) >= RUN_WORDS:
                 for k, s in zip(*(x.tolist() for x in self._windows(words))):
-                    hits.append((number, k, s, words[s: s + self.lengths[k] + self.edits[k]]))
+                    hits.append((number, k, s, words[s: s + self.lengths[k]], words[max(0, s - self.edits[k]): s + self.lengths[k] + self.edits[k]]))
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for begin in range(0, len(hits), 256):
             part = hits[begin: begin + 256]
             items = np.array([h[1] for h in part])
             windows = np.zeros((len(part), int(self.lengths[items].max())), np.uint64)
-            for row, (_, k, _, words) in enumerate(part):
-                words = words[: self.lengths[k]]
-                windows[row, : len(words)] = words
+            for row, (_, _, _, window, _) in enumerate(part):
+                windows[row, : len(window)] = window
             near = (cgk_samples(windows, self.lengths[items], self.seeds) == self.samples[items]).any(axis=1)
             for row in np.flatnonzero(near):
-                number, k, s, words = part[row]
-                edits = edit_distance(self.words[k], words, int(self.edits[k]))
+                number, k, s, _, around = part[row]
+                edits = edit_distance(self.words[k], around, int(self.edits[k]))
                 if edits <= self.edits[k]:
                     best[number, k] = min(best.get((number, k), (edits, s)), (edits, s))
         return [(number, self.ids[k], s, edits, int(self.lengths[k])) for (number, k), (edits, s) in sorted(best.items())]

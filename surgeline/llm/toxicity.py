@@ -123,7 +123,7 @@ class ToxicityClassifier:
             by_kind = np.bincount(kind_of[hits], minlength=1 + len(PREFIXES))
             votes.append([*np.where(by_kind > 1, 1, np.where(by_kind == 0, -1, 0)), 1 if np.isin(numbers, seeds).any() else 0,
                           *(1 if p.search(text) else 0 for p in PATTERNS)])
-        return np.array(votes, np.int64).reshape(len(texts), -1)
+        return np.array(votes, np.int64).reshape(len(texts), len(PREFIXES) + 2 + len(PATTERNS))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text",

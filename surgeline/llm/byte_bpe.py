@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding with a transducer of frequent words.
 
-A text is cut before single spaces and line breaks into words that keep their leading white space;
-the tokenizer's own split pattern never joins across these cuts. The words that occur most often
-in the corpus are encoded once and compiled, with their ids, into a minimal acyclic transducer that
-every executor memory-maps. All other words are merged exactly, pair by pair in order of rank.
+A text is cut into words that keep their leading white space; the tokenizer's own split pattern
+never joins across these cuts. The words that occur most often in the corpus are encoded once and
+compiled, with their ids, into a minimal acyclic transducer that every executor memory-maps. All
+other words are merged exactly, pair by pair in order of rank, many words at a time.
 """
 
 from __future__ import annotations
@@ -11,9 +11,10 @@ from __future__ import annotations
 import hashlib
 import heapq
 import os
+import re
 import struct
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,58 +29,97 @@ from surgeline.llm.transducer import Transducer, compile_transducer
 
 #: The split pattern of byte-level BPE vocabularies: contractions, letters, digits, other, white space.
 PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+WHITE_RUN = re.compile(r"\s[ \n]")
+SPACED_WORD = regex.compile(r"\s*\S+|\s+")
 LEXICON_WORDS = 65_536
 COUNTED_WORDS = 200_000  # words that a task counts at a time; rarer ones give way (lossy counting)
 CACHED_WORDS = 500_000  # words whose ids a worker remembers before it starts afresh
+LONG_PIECE = 64  # bytes from which a piece is merged by itself
+ROWS = 500  # texts whose words are merged together
 
 
 def cut_words(text: str) -> list[str]:
-    """Words with their leading white space; joined they give the text."""
+    """Words with their leading white space; joined they give the text. A cut never falls inside a
+    run of white space, so each word has the same ids wherever it stands."""
+    if "\0" in text or WHITE_RUN.search(text):
+        return SPACED_WORD.findall(text)
     return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
 
 class ByteBpe(dict):
-    """Encodes and decodes texts. As a dictionary it maps a word to its ids (32-bit little-endian
-    bytes), or to None where white space goes on behind the word, so that it can't be cut there."""
+    """Encodes and decodes texts. As a dictionary it maps the words met so far to their ids, as
+    32-bit little-endian bytes."""
 
     def __init__(self, vocabulary: ByteVocabulary, lexicon: Transducer | None = None):
-        super().__init__()
-        self.pieces, self.special = vocabulary.pieces, vocabulary.special
-        self.ranks, self.results = vocabulary.ranks, vocabulary.results
-        self.single = {p[0]: i for i, p in vocabulary.pieces.items() if len(p) == 1}
+        self.pieces, self.ranks, self.results = vocabulary.pieces, vocabulary.ranks, vocabulary.results
+        self.special = {word: struct.pack("<I", i) for word, i in vocabulary.special.items()}
+        super().__init__(self.special)
         self.lexicon = lexicon
-        self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-
-    def __missing__(self, word: str) -> bytes | None:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids = self.word_ids(word) if word and not word[-1].isspace() else None
-        return ids
-
-    def word_ids(self, word: str) -> bytes:
-        known = self.lexicon.get(word.encode()) if self.lexicon else None
-        return known if known is not None else self.merged(word)
-
-    def merged(self, text: str) -> bytes:
-        ids = [i for piece in PATTERN.findall(text) for i in self.merge(piece.encode())]
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def merge(self, piece: bytes) -> list[int]:
-        """Merge the bytes of ``piece`` pairwise, lowest rank first, leftmost first among equals."""
-        ids = [*map(self.single.__getitem__, piece)]
-        if len(ids) > 60:
-            return self._merge_long(ids)
-        rank_of, none = self.ranks.get, len(self.results)
-        ranks = [rank_of(pair, none) for pair in zip(ids, ids[1:])]
-        while ranks and (rank := min(ranks)) < none:
-            k = ranks.index(rank)
-            ids[k: k + 2] = [self.results[rank]]
-            del ranks[k]
-            if k < len(ranks):
-                ranks[k] = rank_of((ids[k], ids[k + 1]), none)
-            if k:
-                ranks[k - 1] = rank_of((ids[k - 1], ids[k]), none)
-        return ids
+        self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
+        self.single = np.zeros(256, np.int64)
+        for i, piece in self.pieces.items():
+            if len(piece) == 1:
+                self.single[piece[0]] = i
+        pairs = np.array([*self.ranks], np.int64).reshape(-1, 2)
+        keys = pairs[:, 0] << 32 | pairs[:, 1]
+        order = np.argsort(keys)
+        self.pair_keys = np.append(keys[order], np.iinfo(np.int64).max)
+        self.pair_ranks = np.append(np.array([*self.ranks.values()], np.int32)[order], len(self.results)).astype(np.int32)
+        self.merged_ids = np.array(self.results, np.int64)
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Find the ids of ``words``: those of the lexicon there, all others by merging."""
+        words = [*words]
+        known = self.lexicon.get_all([w.encode() for w in words]) if self.lexicon else [None] * len(words)
+        self.update((w, ids) for w, ids in zip(words, known) if ids is not None)
+        cut = {w: PATTERN.findall(w) for w, ids in zip(words, known) if ids is None}
+        merged = self.merge({piece for pieces in cut.values() for piece in pieces})
+        self.update((w, b"".join(map(merged.__getitem__, pieces))) for w, pieces in cut.items())
+
+    def merge(self, pieces: Iterable[str]) -> dict[str, bytes]:
+        """Ids of every piece: its bytes are merged pairwise, lowest rank first, leftmost first among
+        equals. Pieces of similar length are merged together."""
+        by_size: dict[int, list[tuple[str, bytes]]] = {}
+        for piece in pieces:
+            data = piece.encode()
+            by_size.setdefault(min(len(data), LONG_PIECE).bit_length(), []).append((piece, data))
+        merged = {p: np.array(self._merge_long(self.single[[*data]].tolist()), "<u4").tobytes()
+                  for p, data in by_size.pop(LONG_PIECE.bit_length(), [])}
+        for group in by_size.values():
+            merged.update(zip([p for p, _ in group], self._merge_short([data for _, data in group])))
+        return merged
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the merge of each pair of ids; the number of merges where there is none."""
+        keys = left << 32 | right
+        at = np.searchsorted(self.pair_keys, keys)
+        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], np.int32(len(self.results)))
+
+    def _merge_short(self, pieces: list[bytes]) -> list[bytes]:
+        """One row of ids for each piece, -1 behind its end; every round merges one pair in each row."""
+        lengths = np.array([*map(len, pieces)])
+        columns = np.arange(lengths.max() + 1)
+        ids = np.full((len(pieces), len(columns)), -1, np.int64)
+        ids[columns < lengths[:, None]] = self.single[np.frombuffer(b"".join(pieces), np.uint8)]
+        ranks = np.full(ids.shape, len(self.results), np.int32)
+        ranks[:, :-1] = self._rank(ids[:, :-1], ids[:, 1:])
+        done, rows = ids.copy(), np.arange(len(pieces))
+        while len(rows):
+            at = ranks.argmin(1)
+            best = ranks[np.arange(len(rows)), at]
+            more = best < len(self.results)
+            done[rows[~more]] = ids[~more]
+            rows, at, best = rows[more], at[more], best[more]
+            kept = np.minimum(columns + (columns > at[:, None]), columns[-1])  # all but the pair's right side
+            ids, ranks = np.take_along_axis(ids[more], kept, 1), np.take_along_axis(ranks[more], kept, 1)
+            row = np.arange(len(rows))
+            ids[row, at] = self.merged_ids[best]
+            ranks[row, at] = self._rank(ids[row, at], ids[row, at + 1])
+            row, at = row[at > 0], at[at > 0]
+            ranks[row, at - 1] = self._rank(ids[row, at - 1], ids[row, at])
+        real = done >= 0
+        ends, data = (np.cumsum(real.sum(1)) * 4).tolist(), done[real].astype("<u4").tobytes()
+        return [data[a:b] for a, b in zip([0, *ends], ends)]
 
     def _merge_long(self, ids: list[int]) -> list[int]:
         """The same with a heap of pairs over a linked list, for pieces of any length."""
@@ -102,19 +142,24 @@ class ByteBpe(dict):
                     heapq.heappush(heap, (self.ranks[pair], left, pair))
         return [i for i in ids if i >= 0]
 
+    def words(self, text: str) -> list[str]:
+        """The words of ``text``, with the strings of special tokens as words of their own."""
+        if not any(word in text for word in self.special):
+            return cut_words(text)
+        return [w for part in self.special_pattern.split(text) for w in ([part] if part in self.special else cut_words(part))]
+
     def encode(self, text: str) -> bytes:
         """Ids as 32-bit little-endian integers. A special token's string gives its id."""
-        if self.special_pattern and self.special_pattern.search(text):
-            return b"".join(struct.pack("<I", self.special[p]) if p in self.special else self._plain(p)
-                            for p in self.special_pattern.split(text) if p)
-        return self._plain(text)
-
-    def _plain(self, text: str) -> bytes:
-        *words, last = cut_words(text)
-        found = [*map(self.__getitem__, words)]
-        if None in found[1:] or (found and found[0] is None and words[0]) or text.count("\0"):
-            return self.merged(text)
-        return b"".join([f for f in found if f is not None] + [self.merged(last)])
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """Encode every text; words not met before are looked up and merged together."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
+            self.update(self.special)
+        texts = [*map(self.words, texts)]
+        self.learn(set().union(*texts) - self.keys())
+        return [b"".join(map(self.__getitem__, words)) for words in texts]
 
     def decode(self, ids: bytes) -> str:
         return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
@@ -129,7 +174,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             while len(counts) > COUNTED_WORDS:
                 counts = Counter({w: n for w, n in counts.items() if n > dropped})
                 dropped *= 2
-    kept = [(w, n) for w, n in counts.items() if n > 1 and w and len(w) < 100 and not w[-1].isspace()]
+    kept = [(w, n) for w, n in counts.items() if n > 1 and w and len(w) < 100]
     yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in kept], pa.string()), pa.array([n for _, n in kept], pa.int64())],
                                      names=["word", "n"])
 
@@ -145,7 +190,8 @@ def frequent_words(docs: DataFrame, text_col: str = "text", words: int = LEXICON
 def share_lexicon(spark: SparkSession, vocabulary: ByteVocabulary, words: list[str]) -> str:
     """Compile ``words`` and hand the file to every executor; returns its name."""
     coder = ByteBpe(vocabulary)
-    content = compile_transducer((w.encode(), coder.merged(w)) for w in words)
+    coder.learn(set(words) - coder.keys())
+    content = compile_transducer((w.encode(), coder[w]) for w in words)
     path = spark._jvm.org.apache.hadoop.fs.Path(shared_path(spark, "lexicon"))
     out = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)
     out.write(bytearray(content))
@@ -173,9 +219,9 @@ def encode_documents(docs: DataFrame, vocabulary_path: str | None = None, id_col
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = ByteBpe(shared.value, Transducer(SparkFiles.get(lexicon)))
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                ids = [coder.encode(text or "") for text in part.column(1).to_pylist()]
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                ids = coder.encode_all([text or "" for text in part.column(1).to_pylist()])
                 columns = [part.column(0)]
                 if with_ids:
                     ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)

@@ -44,21 +44,20 @@ def compile_transducer(entries: Iterable[tuple[bytes, bytes]]) -> bytes:
     close(0)
     root = freeze(*path[0])
 
-    first, final, labels, targets, before = [0], [], bytearray(), [], []
-    for is_final, arcs in states:
+    final, keys, targets, before = [], [], [], []
+    for state, (is_final, arcs) in enumerate(states):
         rank = int(is_final)
         for label, target in arcs:
-            labels.append(label)
+            keys.append(state << 8 | label)
             targets.append(target)
             before.append(rank)
             rank += accepted[target]
         final.append(is_final)
-        first.append(len(labels))
+    keys.append(2**32 - 1)  # greater than any other, so that a search always ends at a key
     outputs = [output for _, output in entries]
     ends = np.cumsum([0, *map(len, outputs)])
-    tables = [np.array(t, np.uint32).tobytes() for t in (first, final, targets, before, ends)]
-    head = struct.pack("<7I", root, *map(len, tables), len(labels))
-    return head + b"".join(tables) + bytes(labels) + b"".join(outputs)
+    tables = [np.array(t, np.uint32).tobytes() for t in (keys, final, targets, before, ends)]
+    return struct.pack("<6I", root, *map(len, tables)) + b"".join(tables) + b"".join(outputs)
 
 
 class Transducer:
@@ -67,23 +66,35 @@ class Transducer:
     def __init__(self, path: str):
         with open(path, "rb") as file:
             self.map = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        self.root, *sizes, n_labels = struct.unpack_from("<7I", self.map)
-        at, tables = struct.calcsize("<7I"), []
+        self.root, *sizes = struct.unpack_from("<6I", self.map)
+        at, tables = struct.calcsize("<6I"), []
         for size in sizes:
-            tables.append(memoryview(self.map)[at: at + size].cast("I"))
+            tables.append(np.frombuffer(self.map, np.uint32, size // 4, at))
             at += size
-        self.first, self.final, self.targets, self.before, self.ends = tables
-        self.labels, self.outputs = at, at + n_labels
+        self.keys, self.final, self.targets, self.before, self.ends = tables
+        self.outputs = at
 
     def get(self, word: bytes) -> bytes | None:
         """The output of ``word``, or None."""
-        state, rank, labels, first = self.root, 0, self.labels, self.first
-        for k in range(len(word)):
-            arc = self.map.find(word[k: k + 1], labels + first[state], labels + first[state + 1]) - labels
-            if arc < 0:
-                return None
-            rank += self.before[arc]
-            state = self.targets[arc]
-        if not self.final[state]:
-            return None
-        return self.map[self.outputs + self.ends[rank]: self.outputs + self.ends[rank + 1]]
+        return self.get_all([word])[0]
+
+    def get_all(self, words: list[bytes]) -> list[bytes | None]:
+        """The output of each word, or None. All words take their next arc together."""
+        lengths = np.array([*map(len, words)], np.int64)
+        starts, text = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(words), np.uint8)
+        state, rank = np.full(len(words), self.root, np.uint32), np.zeros(len(words), np.int64)
+        known, walking = np.ones(len(words), bool), np.arange(len(words))
+        for k in range(lengths.max(initial=0)):
+            walking = walking[lengths[walking] > k]
+            if not len(walking):
+                break
+            key = state[walking] << np.uint32(8) | text[starts[walking] + k]
+            arc = np.searchsorted(self.keys, key)
+            found = self.keys[arc] == key
+            known[walking[~found]] = False
+            walking, arc = walking[found], arc[found]
+            rank[walking] += self.before[arc]
+            state[walking] = self.targets[arc]
+        known &= self.final[state] > 0
+        ends = np.append(self.ends, 0) + self.outputs  # a word beyond the last has a rank, but no output
+        return [self.map[a:b] if ok else None for ok, a, b in zip(known.tolist(), ends[rank].tolist(), ends[rank + 1].tolist())]

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from surgeline.llm.storage import stored
 
 #: Patterns find the same spans as their plain forms. Possessive repeats and the look-behind keep
-#: them linear on very long runs; \G lets a match begin where the last one ended.
+#: them linear on very long runs; \G lets a match begin where the last one ended. The card pattern
+#: asks for 16 digits at once, so that ordinary numbers are no matches to look at.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"[0-9](?:[\x20-]?[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 CANDIDATE = r"(?<![A-Za-z0-9])(?=[A-Za-z]{0,128}+[0-9])[A-Za-z0-9]{12,128}+(?![A-Za-z0-9])"

@@ -73,28 +73,39 @@ class ByteConvNet:
         z = float(self.pooled(text) @ self.parameters["combine"] + self.parameters["bias"][0])
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
-    def _gradient(self, data: np.ndarray, repeated: np.ndarray, label: float, sums: dict[str, np.ndarray]) -> None:
-        p = self.parameters
-        active = self._active(data, repeated)
-        halves = active.reshape(-1, HALF, FILTERS).sum(axis=1)
-        chunks = (halves[1:] + halves[:-1]) / (2 * HALF)
-        at = chunks.argmax(axis=0)
-        pooled = chunks[at, np.arange(FILTERS)]
+    def _gradient(self, pieces: list[tuple[np.ndarray, np.ndarray]], label: float, sums: dict[str, np.ndarray]) -> None:
+        p, filters = self.parameters, np.arange(FILTERS)
+        pooled = np.full(FILTERS, -1, np.float32)
+        # The bytes, repetition channel and outputs of each filter's best chunk in the whole text.
+        best = np.zeros((2 * HALF + WIDTH - 1, FILTERS), np.int64)
+        best_repeated, best_active = np.zeros((2, 2 * HALF, FILTERS), np.float32)
+        for data, repeated in pieces:
+            active = self._active(data, repeated)
+            halves = active.reshape(-1, HALF, FILTERS).sum(axis=1)
+            chunks = (halves[1:] + halves[:-1]) / (2 * HALF)
+            at = chunks.argmax(axis=0)
+            found = chunks[at, filters]
+            place = at * HALF + np.arange(2 * HALF + WIDTH - 1)[:, None]
+            inside = place[:2 * HALF]
+            better = found > pooled
+            pooled = np.where(better, found, pooled)
+            best = np.where(better, data[place], best)
+            best_repeated = np.where(better, repeated[inside], best_repeated)
+            best_active = np.where(better, active[inside, filters], best_active)
         error = 1 / (1 + np.exp(-np.clip(pooled @ p["combine"] + p["bias"][0], -30, 30))) - label
         sums["combine"] += error * pooled
         sums["bias"] += error
-        place = at * HALF + np.arange(2 * HALF)[:, None]  # the bytes of each filter's best chunk
-        back = (active[place, np.arange(FILTERS)] > 0) * (error * p["combine"] / (2 * HALF))
+        back = (best_active > 0) * (error * p["combine"] / (2 * HALF))
         sums["shift"] += back.sum(axis=0)
-        sums["repeat"] += (back * repeated[place]).sum(axis=0)
+        sums["repeat"] += (back * best_repeated).sum(axis=0)
         for k in range(WIDTH):
-            cell = data[place + k].astype(np.int64) * FILTERS + np.arange(FILTERS)
+            cell = best[k: k + 2 * HALF] * FILTERS + filters
             sums["taps"][k] += np.bincount(cell.ravel(), back.ravel(), 256 * FILTERS).reshape(256, FILTERS)
 
     def fit(self, texts: list[bytes], labels: list[int], epochs: int = 10, batch: int = 32, rate: float = 0.02, seed: int = 0) -> ByteConvNet:
-        """Train with Adam on the first piece (128 kB) of each text; both labels weigh the same."""
+        """Train with Adam on whole texts; both labels weigh the same."""
         draw = np.random.default_rng(seed)
-        inputs = [next(self._pieces(t)) for t in texts]
+        inputs = [[(data, repeated.astype(bool)) for data, repeated in self._pieces(t)] for t in texts]
         share = min(0.95, max(0.05, float(np.mean(labels)))) if labels else 0.5
         first, second = ({k: np.zeros_like(v, np.float64) for k, v in self.parameters.items()} for _ in range(2))
         step = 0
@@ -107,7 +118,7 @@ class ByteConvNet:
                                      (0.5 / (1 - share), [i for i in order[start: start + batch] if not labels[i]])):
                     part = {k: np.zeros_like(v, np.float64) for k, v in self.parameters.items()}
                     for i in rows:
-                        self._gradient(*inputs[i], labels[i], part)
+                        self._gradient(inputs[i], labels[i], part)
                     weights += weight * len(rows)
                     for k in sums:
                         sums[k] += weight * part[k]

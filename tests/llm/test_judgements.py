@@ -40,6 +40,13 @@ def test_quality_covers_the_end_of_a_long_text():
     assert (model.pooled(text + b"#" * 300) != model.pooled(text + b"p" * 300)).any()
 
 
+def test_quality_learns_from_the_end_of_a_long_text():
+    start = b"plain words " * 11_500  # made-up texts that differ only after 138 kB
+    texts = [start + (b"#%" * 150 if bad else b"calm talk " * 30) for bad in (0, 1) * 4]
+    model = ByteConvNet().fit(texts, [1, 0] * 4, epochs=15, batch=2)
+    assert model.score(texts[0]) > 0.7 > model.score(texts[1])
+
+
 def _toxic_rows(rng, n):
     # made-up insults, some of which only the labels can teach
     insults = ["idiot", "stupid", "moron", "blorkface", "blorkhead"]

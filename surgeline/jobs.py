@@ -293,30 +293,31 @@ def daily_labelled_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return features.daily_labelled_features(r, _label_breaches(spark, base_dir, r))
 
 
-def _lag_matrix(spark: SparkSession, base_dir: str, d: int, daily: DataFrame | None = None) -> DataFrame:
-    """The lag matrix of horizon ``d``, checkpointed to the shared folder (reused several times).
-    ``daily`` passes daily labelled features already computed for another horizon."""
+def _lag_matrix(spark: SparkSession, base_dir: str, d: int) -> DataFrame:
+    """The lag matrix of horizon ``d``, checkpointed to the shared folder (reused several times)."""
     require_checkpoint_dir(spark)
-    if daily is None:
-        daily = daily_labelled_features(spark, base_dir)
-    return features.lag_feature_matrix(daily, d).checkpoint()
+    return lag_feature_matrix(spark, base_dir, d).checkpoint()
 
 
 def lag_feature_matrix(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON) -> DataFrame:
     return features.lag_feature_matrix(daily_labelled_features(spark, base_dir), d)
 
 
+def _matrix_days(spark: SparkSession, base_dir: str, d: int) -> DataFrame:
+    r = _readings(spark, base_dir)
+    return features.matrix_days(r, _label_breaches(spark, base_dir, r), d)
+
+
 def chronological_split(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON) -> DataFrame:
-    return features.chronological_split(lag_feature_matrix(spark, base_dir, d))
+    return features.chronological_split(_matrix_days(spark, base_dir, d))
 
 
 def calendar_dummies(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON) -> DataFrame:
-    return features.calendar_dummies(lag_feature_matrix(spark, base_dir, d))
+    return features.calendar_dummies(_matrix_days(spark, base_dir, d))
 
 
-def _matrix_and_split(spark: SparkSession, base_dir: str, d: int,
-                      daily: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    m = _lag_matrix(spark, base_dir, d, daily)
+def _matrix_and_split(spark: SparkSession, base_dir: str, d: int) -> tuple[DataFrame, DataFrame]:
+    m = _lag_matrix(spark, base_dir, d)
     return m, features.chronological_split(m)
 
 
@@ -336,8 +337,13 @@ def median_impute_features(spark: SparkSession, base_dir: str, d: int = settings
     return features.median_impute_features(*_matrix_and_split(spark, base_dir, d))
 
 
-def _model_frame(spark: SparkSession, base_dir: str, d: int, daily: DataFrame | None = None) -> models.ModelFrame:
-    return models.model_frame(*_matrix_and_split(spark, base_dir, d, daily))
+def _day_vectors(spark: SparkSession, base_dir: str) -> models.DayVectors:
+    require_checkpoint_dir(spark)
+    return models.day_vectors(daily_labelled_features(spark, base_dir).checkpoint())
+
+
+def _model_frame(spark: SparkSession, base_dir: str, d: int) -> models.ModelFrame:
+    return models.lag_frame(_day_vectors(spark, base_dir), d)
 
 
 def high_correlation_filter(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON,
@@ -355,9 +361,7 @@ def recursive_feature_elimination(spark: SparkSession, base_dir: str, d: int = s
     return models.recursive_feature_elimination(_model_frame(spark, base_dir, d))
 
 
-def _classifier(spark: SparkSession, base_dir: str, d: int, kind: str,
-                daily: DataFrame | None = None, refit: bool = True) -> tuple[models.ClassifierResult, list[dict]]:
-    frame = _model_frame(spark, base_dir, d, daily)
+def _classifier(frame: models.ModelFrame, d: int, kind: str, refit: bool = True) -> tuple[models.ClassifierResult, list[dict]]:
     grid = models.classifier_grid(kind, frame.n_features)
     result = models.tune_and_test(frame, kind, grid, refit=refit)
     log.info("%s horizon %d: chosen %s, validation ROC AUC %s, test ROC AUC %s",
@@ -365,33 +369,49 @@ def _classifier(spark: SparkSession, base_dir: str, d: int, kind: str,
     return result, grid
 
 
-def breach_classifier_elastic_net(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON) -> DataFrame:
-    return _classifier(spark, base_dir, d, "elastic_net")[0].predictions
+def _uncorrelated_frame(spark: SparkSession, base_dir: str, d: int, cutoff: float) -> models.ModelFrame:
+    m, split = _matrix_and_split(spark, base_dir, d)
+    prepared = models.prepared_features(m, split).checkpoint()
+    return models.assemble(models.correlation_filtered(prepared, split, cutoff), m.select("date", "breach").distinct(), split)
+
+
+def breach_classifier_elastic_net(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON,
+                                  correlation_cutoff: float | None = None) -> DataFrame:
+    """Scores of the test days. ``correlation_cutoff`` first drops features until no pair of them
+    is correlated above it."""
+    frame = (_model_frame(spark, base_dir, d) if correlation_cutoff is None
+             else _uncorrelated_frame(spark, base_dir, d, correlation_cutoff))
+    return _classifier(frame, d, "elastic_net")[0].predictions
 
 
 def breach_classifier_random_forest(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON) -> DataFrame:
-    return _classifier(spark, base_dir, d, "random_forest")[0].predictions
+    return _classifier(_model_frame(spark, base_dir, d), d, "random_forest")[0].predictions
 
 
 def hyperparameter_grid_search(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON,
                                kind: str = "elastic_net") -> DataFrame:
-    result, grid = _classifier(spark, base_dir, d, kind, refit=False)
+    result, grid = _classifier(_model_frame(spark, base_dir, d), d, kind, refit=False)
     return models.grid_table(result, grid)
 
 
 def multi_horizon_breach_models(spark: SparkSession, base_dir: str, horizons: tuple[int, ...] = settings.HORIZONS,
-                                kind: str = "elastic_net", parallel_horizons: int = 3) -> DataFrame:
-    """One classifier per horizon, each on its own lag table built from one shared, checkpointed
-    table of daily labelled features."""
-    require_checkpoint_dir(spark)
-    daily = daily_labelled_features(spark, base_dir).checkpoint()
+                                kind: str = "elastic_net", parallel_horizons: int = 3,
+                                predictions_path: str | None = None) -> DataFrame:
+    """One classifier per horizon, each on its own lags of one shared table of day vectors.
+
+    The scored test days of every horizon are written to ``predictions_path``, by default a new
+    folder under the checkpoint folder: (date, pred_0, breach, model_config, horizon_days)."""
+    vectors = _day_vectors(spark, base_dir)
 
     def fit(d: int) -> tuple[int, models.ClassifierResult]:
-        return d, _classifier(spark, base_dir, d, kind, daily)[0]
+        return d, _classifier(models.lag_frame(vectors, d), d, kind)[0]
 
     # Horizons are independent: several run at once so their many short Spark jobs overlap.
     with ThreadPoolExecutor(max_workers=max(1, min(parallel_horizons, len(horizons)))) as pool:
         results = dict(pool.map(fit, horizons))
+    path = predictions_path or f"{_work_folder(spark, 'horizon_predictions')}/scores"
+    models.horizon_predictions(results).write.parquet(path)
+    log.info("test predictions of every horizon: %s", path)
     return models.horizon_summary(results)
 
 

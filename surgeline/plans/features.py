@@ -8,7 +8,7 @@ thousands of columns; only the model step assembles vectors, one per day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgeline.functions.text import count_char, safe_feature_name
@@ -106,6 +106,13 @@ def daily_labelled_features(readings: DataFrame, breaches: DataFrame) -> DataFra
     return long.select("date", "breach", F.concat("feature", F.lit("_"), "stat").alias("metric"), "value")
 
 
+def matrix_days(readings: DataFrame, breaches: DataFrame, d: int) -> DataFrame:
+    """(date): the days of the lag matrix of horizon ``d``, found without building the matrix."""
+    buckets = readings.where(F.col("date").isNotNull()).select(floor_hours("date", 3).alias("bucket"))
+    days = bucket_labels(buckets, breaches).select(day_before_midnight("bucket").alias("date"))
+    return date_positions(days).where(F.col("pos") >= d + 6).select("date")
+
+
 def date_positions(df: DataFrame) -> DataFrame:
     """(date, pos): 0-based position of each distinct date, ascending (one row per day)."""
     return (df.select("date").distinct()
@@ -138,11 +145,15 @@ def chronological_split(matrix: DataFrame, prop_train: float = 0.6, prop_val: fl
     return pos.select("date", split.alias("split"))
 
 
+def calendar_levels(date: str) -> list[tuple[str, Column]]:
+    """Name and condition of every weekday and month indicator."""
+    return ([(f"date_dow_{w}", weekday_label(F.col(date)) == w) for w in WEEKDAYS]
+            + [(f"date_month_{m}", month_label(F.col(date)) == m) for m in MONTHS])
+
+
 def calendar_dummies(dates: DataFrame) -> DataFrame:
     """Weekday and month indicators (19 rows per date)."""
-    d = F.col("date")
-    levels = ([F.struct(F.lit(f"date_dow_{w}").alias("feature"), (weekday_label(d) == w).alias("hit")) for w in WEEKDAYS]
-              + [F.struct(F.lit(f"date_month_{m}").alias("feature"), (month_label(d) == m).alias("hit")) for m in MONTHS])
+    levels = [F.struct(F.lit(name).alias("feature"), hit.alias("hit")) for name, hit in calendar_levels("date")]
     return (dates.select("date").distinct()
             .select("date", F.explode(F.array(*levels)).alias("l"))
             .select("date", "l.feature", F.col("l.hit").cast("int").alias("value")))

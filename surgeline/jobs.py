@@ -128,6 +128,22 @@ def cumulative_metric_detection(spark: SparkSession, base_dir: str) -> DataFrame
     return profiling.cumulative_metric_detection(_readings(spark, base_dir))
 
 
+def metric_unchanged_steps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.metric_unchanged_steps(_readings(spark, base_dir))
+
+
+def metric_name_characters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.metric_name_characters(_readings(spark, base_dir))
+
+
+def rarest_metric_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.rarest_metric_readings(_readings(spark, base_dir))
+
+
+def trust_system_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return escalation.trust_system_reconciliation(_readings(spark, base_dir), settings.TRUST_WEIGHTS, settings.SYSTEM_ORG)
+
+
 def since_midnight_decreases(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.since_midnight_decreases(_readings(spark, base_dir))
 

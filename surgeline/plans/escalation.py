@@ -8,6 +8,8 @@ the system itself provided, and build the 3-hourly predictor matrix of the score
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -110,6 +112,22 @@ def score_breach_overlay(wide_score: DataFrame, breaches: DataFrame) -> DataFram
     return joined.select("date", "score_aggregate", "score_level", "breach")
 
 
+def trust_system_reconciliation(readings: DataFrame, trusts: Iterable[str], system_org: str) -> DataFrame:
+    """Whether the trusts' values add up to the system's value, for every metric and time at which
+    the system and at least one trust report. The largest of several values at one time counts."""
+    of_system = F.col("metrics_org") == system_org
+    value = (readings.where(F.col("date").isNotNull() & F.col("value").isNotNull()
+                            & F.col("metrics_org").isin(*trusts, system_org))
+             .groupBy("metric_name", "date", "metrics_org").agg(F.max("value").alias("value")))
+    both = (value.groupBy("metric_name", "date")
+            .agg(F.max(F.when(of_system, F.col("value"))).alias("system_value"),
+                 F.sum(F.when(~of_system, F.col("value"))).alias("trust_total"),
+                 F.count_if(~of_system).cast("int").alias("trusts"))
+            .where(F.col("system_value").isNotNull() & (F.col("trusts") > 0)))
+    return (both.withColumn("difference", F.round(F.col("trust_total") - F.col("system_value"), 6))
+            .withColumn("adds_up", F.col("difference") == 0))
+
+
 def provided_vs_calculated_agreement(readings: DataFrame, wide_score: DataFrame,
                                      system_org: str = SYSTEM_ORG) -> DataFrame:
     """Cross-table of the calculated level against the provided level in force at that time."""
@@ -266,3 +284,12 @@ WITH per AS (SELECT metrics_org AS org, date, max(value) AS value FROM pressure_
              GROUP BY ALL)
 SELECT date, {", ".join(f"max(value) FILTER (WHERE org = '{o}') AS \"{o}\"" for o in TRUST_WEIGHTS)}
 FROM per GROUP BY date"""
+
+TRUST_SYSTEM_RECONCILIATION_SQL = f"""
+WITH v AS (SELECT metric_name, date, metrics_org AS org, max(value) AS value FROM pressure_readings
+           WHERE date IS NOT NULL AND value IS NOT NULL GROUP BY ALL),
+t AS (SELECT metric_name, date, sum(value) AS trust_total, CAST(count(*) AS INT) AS trusts FROM v
+      WHERE org IN ({sql_list(TRUST_WEIGHTS)}) GROUP BY ALL)
+SELECT metric_name, date, v.value AS system_value, trust_total, trusts, round(trust_total - v.value, 6) AS difference,
+       round(trust_total - v.value, 6) = 0 AS adds_up
+FROM v JOIN t USING (metric_name, date) WHERE org = '{SYSTEM_ORG}'"""

@@ -36,8 +36,8 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that shares 85 % of its five-word shingles."""
-    return _without(docs, near_duplicates(docs, percent=85).where("NOT kept"))
+    """Keep one document of each group that shares 80 % of its five-word shingles."""
+    return _without(docs, near_duplicates(docs, percent=80).where("NOT kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 1. Every text becomes the set of its five-word shingles (64-bit hashes). Documents with the same
    set form one class, and only the smallest id of a class goes on.
-2. For each class, 126 minimum hashes are kept as HyperMinHash registers: the number of leading
-   zeros and the next ten bits, 16 bits in all. Six registers make one of 21 bands. Two sets with
-   a similarity of 0.85 share a band with a probability above 0.9999.
+2. For each class, minimum hashes are kept as HyperMinHash registers: the number of leading zeros
+   and the next ten bits, 16 bits in all. Six registers make one band. The lower the similarity
+   asked for, the more bands there are (21 for 0.85, 33 for 0.8), so that two sets which just
+   reach it share a band with a probability above 0.9999.
 3. Classes that share a band are linked to the smallest id of that band's bucket, never to each
    other, so a bucket of n classes gives n links. The components of these links are the
    neighbourhoods in which all similar pairs lie.
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,14 +32,23 @@ from surgeline.llm.storage import stored
 from surgeline.llm.words import as_bytes, run_hashes, word_hashes
 
 SHINGLE_WORDS = 5
-BANDS, BAND_ROWS = 21, 6
-REGISTERS = BANDS * BAND_ROWS
+BAND_ROWS = 6
+MISSED_SHARE = 5e-5  # of the pairs that just reach the similarity asked for
 MANTISSA_BITS = 10
 #: Classes in one block of a neighbourhood of n classes: twice the root of n, within these bounds.
 BLOCK_CLASSES = (128, 2048)
 ESTIMATE_MARGIN = 5.0  # standard errors by which an estimate may fall short before a pair is skipped
-_MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 63, REGISTERS, np.uint64) * np.uint64(2) + np.uint64(1)
-_BAND_SALT = np.random.default_rng(8).integers(0, 1 << 63, (BANDS, BAND_ROWS + 1), np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def band_count(percent: int) -> int:
+    """Bands by which all but ``MISSED_SHARE`` of the pairs with ``percent`` % similarity meet."""
+    agree = min(max(percent, 1) / 100, 0.999) ** BAND_ROWS
+    return math.ceil(math.log(MISSED_SHARE) / math.log1p(-agree))
+
+
+@functools.lru_cache(maxsize=8)
+def _odd_numbers(seed: int, *shape: int) -> np.ndarray:
+    return np.random.default_rng(seed).integers(0, 1 << 63, shape, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -45,21 +56,23 @@ def shingles(text: bytes) -> np.ndarray:
     return np.unique(run_hashes(word_hashes(text), SHINGLE_WORDS))
 
 
-def registers(items: np.ndarray) -> np.ndarray:
+def registers(items: np.ndarray, bands: int) -> np.ndarray:
     """HyperMinHash registers of a non-empty set: leading zeros, then mantissa bits, of each minimum."""
-    low = np.full(REGISTERS, np.iinfo(np.uint64).max, np.uint64)
+    multipliers = _odd_numbers(7, bands * BAND_ROWS)
+    low = np.full(len(multipliers), np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(items), 2048):
-        np.minimum(low, (items[start: start + 2048, None] * _MULTIPLIERS).min(axis=0), out=low)
+        np.minimum(low, (items[start: start + 2048, None] * multipliers).min(axis=0), out=low)
     mantissa, exponent = np.frexp(low.astype(np.float64) + 1)
     return ((np.clip(64 - exponent, 0, 63) << MANTISSA_BITS)
             | np.minimum(((mantissa - 0.5) * (2 << MANTISSA_BITS)).astype(np.int64), (1 << MANTISSA_BITS) - 1)).astype(np.uint16)
 
 
 def band_keys(signature: np.ndarray) -> np.ndarray:
-    rows = signature.reshape(BANDS, BAND_ROWS).astype(np.uint64) + np.uint64(1)
-    mixed = (rows * _BAND_SALT[:, :BAND_ROWS]).sum(axis=1, dtype=np.uint64) * _BAND_SALT[:, BAND_ROWS]
+    rows = signature.reshape(-1, BAND_ROWS).astype(np.uint64) + np.uint64(1)
+    salt = _odd_numbers(8, len(rows), BAND_ROWS + 1)
+    mixed = (rows * salt[:, :BAND_ROWS]).sum(axis=1, dtype=np.uint64) * salt[:, BAND_ROWS]
     mixed ^= mixed >> np.uint64(31)
-    return (mixed * np.uint64(0x9E3779B97F4A7C15) + _BAND_SALT[:, 0]).view(np.int64)
+    return (mixed * np.uint64(0x9E3779B97F4A7C15) + salt[:, 0]).view(np.int64)
 
 
 @functools.lru_cache(maxsize=4096)
@@ -73,25 +86,27 @@ def _accidental(n_step: int, m_step: int) -> float:
 
 
 def estimated_similarity(equal: np.ndarray, n: int, m: np.ndarray) -> np.ndarray:
-    """Jaccard similarity from the number of equal registers, corrected for accidental collisions."""
+    """Jaccard similarity from the share of equal registers, corrected for accidental collisions."""
     steps = np.round(4 * np.log2(m)).astype(int)
     chance = np.array([_accidental(round(4 * np.log2(n)), s) for s in steps.tolist()])
-    return (equal / REGISTERS - chance) / (1 - chance)
-
-
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, digests, keys = [], [], []
-        for text in as_bytes(batch.column(1)):
-            items = shingles(text)
-            sizes.append(len(items))
-            digests.append(hashlib.blake2b(items.tobytes(), digest_size=16).digest() if len(items) else None)
-            keys.append(band_keys(registers(items)) if len(items) else np.zeros(0, np.int64))
-        offsets = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-             pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys or [np.zeros(0, np.int64)])))],
-            names=["id", "n_shingles", "digest", "bands"])
+    return (equal - chance) / (1 - chance)
+
+
+def _features(bands: int):
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, digests, keys = [], [], []
+            for text in as_bytes(batch.column(1)):
+                items = shingles(text)
+                sizes.append(len(items))
+                digests.append(hashlib.blake2b(items.tobytes(), digest_size=16).digest() if len(items) else None)
+                keys.append(band_keys(registers(items, bands)) if len(items) else np.zeros(0, np.int64))
+            offsets = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys or [np.zeros(0, np.int64)])))],
+                names=["id", "n_shingles", "digest", "bands"])
+    return features
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,20 +132,20 @@ def similar_links(ids: np.ndarray, sets: list[np.ndarray], blocks: np.ndarray, p
     n = len(ids)
     group = np.arange(n)
     sizes = np.array([len(s) for s in sets])
-    signatures = np.stack([registers(s) for s in sets])
+    signatures = np.stack([registers(s, band_count(percent)) for s in sets])
     values, codes = np.unique(np.concatenate(sets), return_inverse=True)
     bounds = np.concatenate(([0], np.cumsum(sizes)))
     codes = [codes[bounds[k]: bounds[k + 1]] for k in range(n)]
     marked = np.zeros(len(values), bool)
     across = blocks.min() != blocks.max()
-    floor = percent / 100 - ESTIMATE_MARGIN * np.sqrt(percent / 100 * (1 - percent / 100) / REGISTERS)
+    floor = percent / 100 - ESTIMATE_MARGIN * np.sqrt(percent / 100 * (1 - percent / 100) / signatures.shape[1])
     links = []
     for i in range(n - 1):
         near = np.flatnonzero((group[i + 1:] != group[i]) & (100 * np.minimum(sizes[i + 1:], sizes[i]) >= percent * np.maximum(sizes[i + 1:], sizes[i]))) + i + 1
         if across:
             near = near[blocks[near] != blocks[i]]
         if len(near):
-            equal = (signatures[near] == signatures[i]).sum(axis=1)
+            equal = (signatures[near] == signatures[i]).mean(axis=1)
             near = near[estimated_similarity(equal, sizes[i], sizes[near]) >= floor]
         if not len(near):
             continue
@@ -166,7 +181,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     without an id gets no component and is kept. Ids are integers. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    features = stored(texts.mapInArrow(_features, "id long, n_shingles long, digest binary, bands array<long>"), "near-features")
+    features = stored(texts.mapInArrow(_features(band_count(percent)), "id long, n_shingles long, digest binary, bands array<long>"), "near-features")
     classes = stored(features.where("digest IS NOT NULL AND id IS NOT NULL").groupBy("digest")
                      .agg(F.min("id").alias("class_id")), "near-classes")
     members = stored(features.select("id", "n_shingles", "digest").join(classes, "digest", "left"), "near-members")

@@ -8,10 +8,11 @@ import tempfile
 
 import numpy as np
 
+import corpus_pipeline
 from surgeline.llm.components import connected_components
 from surgeline.llm.decontamination import PassageFinder, leaked_passages
 from surgeline.llm.digest_index import DigestIndex
-from surgeline.llm.near_duplicates import near_duplicates, similar_links
+from surgeline.llm.near_duplicates import band_count, near_duplicates, similar_links
 
 WORDS = [a + b for a in "bdfgklmnprst" for b in ("a", "en", "or", "um", "is")]
 ODD = [None, "", " \t\n", "one", "One", "two words", "x" * 5000, "ÄÖ ß 漢字 😀 a b c"]
@@ -54,6 +55,23 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r["n_shingles"] == len(sets[i]) and r["kept"] == (root[i] == i) for i, r in got.items())
 
 
+def test_bands_grow_as_the_similarity_falls():
+    for percent in (70, 80, 85, 95):
+        assert (1 - (percent / 100) ** 6) ** band_count(percent) < 1e-4
+
+
+def test_pipeline_drops_copies_from_80_percent_on(spark):
+    words = [f"w{k}" for k in range(104)]  # 100 shingles; each lone edit changes five of them
+    texts = []
+    for edits in (0, 2, 3):  # similarities to the first: 0.82 and 0.74
+        copy = list(words)
+        for k in range(edits):
+            copy[10 + 20 * k] = f"new{edits}{k}"
+        texts.append(" ".join(copy))
+    kept = corpus_pipeline.drop_near_duplicates(spark, _documents(spark, texts), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2]
+
+
 def test_links_are_the_same_in_blocks():
     rng = np.random.default_rng(3)
     base = rng.integers(0, 1 << 62, 200, np.uint64)

@@ -96,7 +96,8 @@ class PassageFinder:
         """Items and window starts with as many shared runs as an allowed edit distance leaves.
 
         n words have n - 2 runs of three, and an edit changes three at most. The shared runs lie at
-        window starts that differ by the number of edits at most."""
+        window starts that differ by the number of edits at most. A start is negative where the text
+        begins inside the item."""
         runs = run_hashes(words, RUN_WORDS)
         at = np.flatnonzero(self.seen[(runs >> np.uint64(42)).astype(np.int64)])
         low, high = np.searchsorted(self.runs, runs[at]), np.searchsorted(self.runs, runs[at], side="right")
@@ -108,7 +109,7 @@ class PassageFinder:
         enough = self.lengths[place >> 40] - RUN_WORDS + 1 - RUN_WORDS * most
         shared = np.searchsorted(place, place + most, side="right") - np.searchsorted(place, place - most)
         place = np.unique(place[shared >= enough])
-        return place >> 40, np.maximum((place & ((1 << 40) - 1)) - (1 << 20), 0)
+        return place >> 40, (place & ((1 << 40) - 1)) - (1 << 20)
 
     def find(self, texts: list[str]) -> list[tuple[int, int, int, int, int]]:
         """(number of the text, item id, first word, edited words, item words) of the best window
@@ -120,20 +121,22 @@ class PassageFinder:
             words = word_hashes(text.lower().encode(), PUNCTUATION_TABLE)
             if len(words) >= RUN_WORDS:
                 for k, s in zip(*(x.tolist() for x in self._windows(words))):
-                    hits.append((number, k, s, words[s: s + self.lengths[k]], words[max(0, s - self.edits[k]): s + self.lengths[k] + self.edits[k]]))
+                    hits.append((number, k, s, words[max(0, s): s + self.lengths[k]], words[max(0, s - self.edits[k]): s + self.lengths[k] + self.edits[k]]))
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for begin in range(0, len(hits), 256):
             part = hits[begin: begin + 256]
             items = np.array([h[1] for h in part])
             windows = np.zeros((len(part), int(self.lengths[items].max())), np.uint64)
-            for row, (_, _, _, window, _) in enumerate(part):
-                windows[row, : len(window)] = window
+            for row, (_, _, s, window, _) in enumerate(part):
+                front = max(0, -s)  # words of the item that the text lacks at its beginning stay 0
+                windows[row, front: front + len(window)] = window
             near = (cgk_samples(windows, self.lengths[items], self.seeds) == self.samples[items]).any(axis=1)
             for row in np.flatnonzero(near):
                 number, k, s, _, around = part[row]
                 edits = edit_distance(self.words[k], around, int(self.edits[k]))
                 if edits <= self.edits[k]:
-                    best[number, k] = min(best.get((number, k), (edits, s)), (edits, s))
+                    here = edits, max(0, s)
+                    best[number, k] = min(best.get((number, k), here), here)
         return [(number, self.ids[k], s, edits, int(self.lengths[k])) for (number, k), (edits, s) in sorted(best.items())]
 
 

@@ -142,6 +142,15 @@ def test_edited_passages_are_found_and_others_are_not():
     assert finder.find([" ".join(_text(rng, 400)) for _ in range(50)] + ["", "a b"]) == []
 
 
+def test_passages_cut_at_the_start_of_a_text_are_found():
+    rng = random.Random(11)
+    for length, cut in ((100, 10), (60, 11), (100, 19)):
+        items = [(k, " ".join(_text(rng, length))) for k in range(60)]
+        texts = [" ".join([*item.split()[cut:], *_text(rng, 40)]) for _, item in items]
+        found = PassageFinder(items).find(texts)
+        assert sum(number == item and first == 0 for number, item, first, *_ in found) >= 0.97 * len(items)
+
+
 def test_leaked_passages_on_odd_rows(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta"
     docs = _documents(spark, [*ODD, f"x {item} y", item.upper() + "!", item[:20]])

@@ -8,7 +8,10 @@ the lower bound of its posterior rate is above a threshold. Fixed rules come fir
 
 from __future__ import annotations
 
+import functools
+from collections import defaultdict
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +19,8 @@ from pyspark.sql import functions as F
 from surgeline.llm.storage import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-LEVELS = ["suffix", "domain", "host"]  # a domain is the last two labels of a host, a suffix the last
+LEVELS = ["suffix", "domain", "host"]  # a domain is the public suffix of a host and one label more
+SUFFIX_FILE = Path(__file__).with_name("public_suffixes.txt")
 
 
 @dataclass(frozen=True)
@@ -47,8 +51,33 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
+@functools.cache
+def _suffix_rules() -> dict[tuple[str, int], str]:
+    """SQL lists of the public suffixes with several labels, by kind (plain, ``*`` or ``!``) and number of labels."""
+    names = defaultdict(list)
+    for line in SUFFIX_FILE.read_text(encoding="utf-8").splitlines():
+        if line and not line.startswith("//"):
+            kind = line[0] if line[0] in "*!" else ""
+            names[kind, line.count(".") + 1].append("'" + line.removeprefix("*.").removeprefix("!") + "'")
+    return {key: ", ".join(part) for key, part in names.items()}
+
+
 def _with_levels(df: DataFrame) -> DataFrame:
-    return df.withColumns({"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)})
+    """Add the public suffix of ``host``, the longest that fits and else its last label, and its domain."""
+    rules = _suffix_rules()
+    last = lambda labels: f"substring_index(host, '.', -{labels})"
+    sizes = []
+    for n in range(max(n for _, n in rules), 1, -1):
+        if ("!", n) in rules:
+            sizes.append(f"WHEN {last(n)} IN ({rules['!', n]}) THEN {n - 1}")
+        if ("", n) in rules:
+            sizes.append(f"WHEN {last(n)} IN ({rules['', n]}) THEN {n}")
+        if ("*", n) in rules:
+            sizes.append(f"WHEN {last(n - 1)} IN ({rules['*', n]}) AND {last(n)} <> {last(n - 1)} THEN {n}")
+    labels = F.expr(f"CASE {' '.join(sizes)} ELSE 1 END")
+    return (df.withColumn("labels", labels)
+            .withColumns({"domain": F.expr("substring_index(host, '.', -labels - 1)"), "suffix": F.expr("substring_index(host, '.', -labels)")})
+            .drop("labels"))
 
 
 def _prior_strength(level: DataFrame) -> float:

@@ -104,6 +104,17 @@ def test_secrets_are_added(spark):
     assert {r["doc_id"] % 2 for r in personal_data(docs).where("size(added) > 0").collect()} == {1}
 
 
+def test_sites_under_a_suffix_of_several_labels_are_apart(spark):
+    outcomes = spark.createDataFrame([("www.bad.co.uk", 1)] * 60 + [(f"www.good{k}.co.uk", 0) for k in range(300)], "host string, bad int")
+    hosts = ["new.bad.co.uk", "new.good1.co.uk", "other.co.uk", "co.uk", "a.b.c.kawasaki.jp", "x.city.kawasaki.jp", "a.b.ck", "a.www.ck", "a.b.com"]
+    pages = spark.createDataFrame([(h, f"http://{h}/") for h in hosts], "page_id string, url string")
+    got = {r["page_id"]: r["verdict"] for r in judge_urls(pages, outcomes, []).collect()}
+    assert got == {h: "block" if h == "new.bad.co.uk" else "allow" for h in hosts}
+    names = host_reputation(spark.createDataFrame([(h, 0) for h in hosts], "host string, bad int")).where("level = 'domain'")
+    assert {r["name"] for r in names.collect()} == {"bad.co.uk", "good1.co.uk", "other.co.uk", "co.uk", "b.c.kawasaki.jp", "city.kawasaki.jp",
+                                                    "a.b.ck", "www.ck", "b.com"}
+
+
 def test_url_rules_and_reputation(spark):
     rules = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("allow", "com", "/fr/")]
     outcomes = spark.createDataFrame([("bad.site.net", 1)] * 60 + [("good.site.net", 0)] * 60 + [("one.site.net", 1), (None, 1)], "host string, bad int")

@@ -2,7 +2,9 @@
 
 Emails, IP addresses, payment cards and phone numbers that pass their checks are certain. Other
 long runs of letters and digits are candidates: several labelers vote on each (shape, a gazetteer
-of words in front, the characters around it, its mix of digits, its first digit).
+of words in front, the characters around it, its mix of digits, its first digit). So are short and
+grouped numbers, such as those of passports and bank accounts; most are harmless, so they have a
+classifier of their own, in which a missing gazetteer word counts against them.
 Expectation-maximisation over the counts of all vote patterns estimates how reliable each labeler
 is, and a logistic classifier trained on the resulting probabilities decides.
 """
@@ -26,7 +28,9 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-CANDIDATE = r"(?<![A-Za-z0-9])(?=[A-Za-z]{0,128}+[0-9])[A-Za-z0-9]{12,128}+(?![A-Za-z0-9])"
+CANDIDATE = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{12,}+"
+GROUPED = r"[0-9]{3}(?:-[0-9]{2}-|\x20[0-9]{2}\x20)[0-9]{4}|[A-Z]{2}[0-9]{2}(?:[\x20-][A-Z0-9]{4}){2,7}(?:[\x20-][A-Z0-9]{1,3})?"
+NUMBER = r"(?<![A-Za-z0-9])(?:" + GROUPED + r"|(?=[A-Za-z]{0,10}[0-9])[A-Za-z0-9]{6,11})(?![A-Za-z0-9])"
 GAZETTEER = ["account", "api", "auth", "card", "iban", "key", "passport", "password", "secret", "ssn", "token"]
 CONTEXT = 32  # characters in front of a candidate that the labelers see
 SPAN = "struct<kind:string,start:int,end:int,value:string,front:string>"
@@ -102,6 +106,15 @@ def _votes(s: Column) -> Column:
         F.when((digits == n) & value.rlike("^[3-6]"), 1).when(digits == n, -1).otherwise(0))
 
 
+def _number_votes(s: Column) -> Column:
+    """The same for short and grouped numbers, on which the last two labelers have no opinion."""
+    value, front = s["value"], F.lower(s["front"])
+    return F.array(
+        F.when(value.rlike(f"^(?:{GROUPED})$"), 1).when(value.rlike("^[A-Z0-9]{9}$"), 0).otherwise(-1),
+        F.when(front.rlike(r"\b(?:" + "|".join(GAZETTEER) + r")\b"), 1).otherwise(-1),
+        F.when(front.rlike("[=:]\\s*[\"']?$"), 1).otherwise(0), F.lit(0), F.lit(0))
+
+
 @dataclass(frozen=True)
 class SpanClassifier:
     weights: tuple[float, ...]  # of each labeler's vote
@@ -148,14 +161,18 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = stored(docs.select(F.col(id_col).alias("doc_id"), certain_spans(text).alias("certain"),
-                               found_spans(text, "secret", CANDIDATE).alias("others")), "personal-spans")
+                               F.concat(found_spans(text, "secret", CANDIDATE), found_spans(text, "number", NUMBER)).alias("others")),
+                   "personal-spans")
     candidates = F.transform(
         F.filter("others", lambda s: ~F.exists("certain", lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"]))),
-        lambda s: F.struct(F.when(s["value"].rlike("^[0-9]+$"), "card").otherwise("secret").alias("kind"),
-                           s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), _votes(s).alias("votes")))
+        lambda s: F.struct(F.when((s["kind"] == "secret") & s["value"].rlike("^[0-9]+$"), "card").otherwise("secret").alias("kind"),
+                           s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
+                           (s["kind"] == "number").alias("number"),
+                           F.when(s["kind"] == "number", _number_votes(s)).otherwise(_votes(s)).alias("votes")))
     clean = F.transform("certain", lambda s: s.dropFields("front"))
     found = stored(found.select("doc_id", clean.alias("certain"), candidates.alias("candidates")), "personal-votes")
-    patterns = found.select(F.explode("candidates.votes").alias("votes")).groupBy("votes").count().collect()
-    model = train_span_classifier([(row["votes"], row["count"]) for row in patterns])
-    accepted = F.filter("candidates", lambda s: sum((s["votes"][k] * w for k, w in enumerate(model.weights)), F.lit(model.bias)) > 0)
-    return found.select("doc_id", "certain", F.transform(accepted, lambda s: s.dropFields("votes")).alias("added"))
+    patterns = found.select(F.explode("candidates").alias("s")).groupBy("s.number", "s.votes").count().collect()
+    runs, numbers = (train_span_classifier([(row["votes"], row["count"]) for row in patterns if row["number"] == kind]) for kind in (False, True))
+    personal = lambda s, model: sum((s["votes"][k] * w for k, w in enumerate(model.weights)), F.lit(model.bias)) > 0
+    accepted = F.filter("candidates", lambda s: F.when(s["number"], personal(s, numbers)).otherwise(personal(s, runs)))
+    return found.select("doc_id", "certain", F.transform(accepted, lambda s: s.dropFields("number", "votes")).alias("added"))

@@ -104,6 +104,15 @@ def test_secrets_are_added(spark):
     assert {r["doc_id"] % 2 for r in personal_data(docs).where("size(added) > 0").collect()} == {1}
 
 
+def test_short_and_grouped_numbers_are_added(spark):
+    # made-up numbers and keys
+    personal = ["his ssn is 123-45-6789", "passport no. C01X00T47", "IBAN: GB82 WEST 1234 5698 7654 32", 'key = "' + "0a1b2c3d4e" * 20 + '"']
+    plain = ["we sold 1234567 of them", "flight AB123456 left", "part 123456789 is blue"]
+    docs = spark.createDataFrame([*enumerate(personal + plain * 40)], "doc_id long, text string")
+    got = {r["doc_id"]: [s["value"] for s in r["added"]] for r in personal_data(docs).where("size(added) > 0").collect()}
+    assert got == {0: ["123-45-6789"], 1: ["C01X00T47"], 2: ["GB82 WEST 1234 5698 7654 32"], 3: ["0a1b2c3d4e" * 20]}
+
+
 def test_sites_under_a_suffix_of_several_labels_are_apart(spark):
     outcomes = spark.createDataFrame([("www.bad.co.uk", 1)] * 60 + [(f"www.good{k}.co.uk", 0) for k in range(300)], "host string, bad int")
     hosts = ["new.bad.co.uk", "new.good1.co.uk", "other.co.uk", "co.uk", "a.b.c.kawasaki.jp", "x.city.kawasaki.jp", "a.b.ck", "a.www.ck", "a.b.com"]

@@ -8,6 +8,7 @@ before it kept and returns the documents it keeps, with their columns; the last
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from surgeline.llm.byte_bpe import encode_documents
 from surgeline.llm.decontamination import leaked_passages
@@ -19,9 +20,22 @@ from surgeline.llm.toxicity import train_toxicity, without_toxic
 from surgeline.sources.tables import read_table
 
 
+KEY = "document_row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row: its id, or its place in the order of ids where some are
+    missing or repeated."""
+    if docs.where("doc_id IS NULL").isEmpty() and docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs.withColumn(KEY, F.col("doc_id"))
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    return stored(ordered.withColumn(KEY, F.monotonically_increasing_id()), "keyed-documents")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not in ``dropped``; rows without an id stay."""
-    return docs.join(stored(dropped.select("doc_id").distinct(), "dropped-ids"), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` whose key is not among the ``doc_id`` of ``dropped``."""
+    keys = stored(dropped.select(F.col("doc_id").alias(KEY)).distinct(), "dropped-keys")
+    return docs.join(keys, KEY, "left_anti").drop(KEY)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,19 +44,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each text, white space aside; whole repeated rows count once."""
+    """Keep one document of each text, white space aside."""
+    docs = _keyed(docs)
     index = DigestIndex(spark, shared_path(spark, "digest-index"), bucket_count(docs.count()))
-    return _without(docs, index.add(docs).where("NOT kept AND doc_id IS NOT NULL")).dropDuplicates(["doc_id", "text"])
+    return _without(docs, index.add(docs, KEY).where("NOT kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles."""
-    return _without(docs, near_duplicates(docs, percent=80).where("NOT kept"))
+    docs = _keyed(docs)
+    return _without(docs, near_duplicates(docs, KEY, percent=80).where("NOT kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return _without(docs, leaked_passages(docs, read_table(spark, folder, "benchmark")))
+    docs = _keyed(docs)
+    return _without(docs, leaked_passages(docs, read_table(spark, folder, "benchmark"), KEY))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -72,6 +72,16 @@ def test_pipeline_drops_copies_from_80_percent_on(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2]
 
 
+def test_pipeline_drops_rows_and_not_ids(spark):
+    copy = " ".join(f"w{k}" for k in range(60))
+    rows = [(1, copy), (2, copy), (2, "a text of its own"), (None, copy + " more"), (None, "another one"), (None, "another one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    exact = corpus_pipeline.drop_exact_duplicates(spark, docs, "")
+    assert sorted(r["text"] for r in exact.collect()) == sorted({t for _, t in rows})
+    near = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert {(r["doc_id"], r["text"]) for r in near.collect()} == {rows[0], rows[2], rows[4]} and near.columns == docs.columns
+
+
 def test_links_are_the_same_in_blocks():
     rng = np.random.default_rng(3)
     base = rng.integers(0, 1 << 62, 200, np.uint64)

@@ -1,15 +1,14 @@
 """Language-model scores by a hidden Markov model over words.
 
 1. Words of the training documents are counted; every text ends with an end token.
-2. The most frequent words have a symbol each; all others share a symbol with words of similar
-   frequency, within which a word's share follows its count. So every word has a probability.
+2. Every word has emission probabilities of its own. Those of the commonest words travel to the
+   executors in a table of bounded size; all others stay in a distributed table.
 3. Baum-Welch: each task runs the forward and backward recursions over its documents and returns
    expected counts; their sums over all partitions give the next transition and emission
-   probabilities.
+   probabilities. It starts from a model of a small sample and repeats until the likelihood of the
+   training texts hardly rises. Rarer words share one symbol meanwhile; the expected counts by word
+   and state under the finished model then give each its own probabilities.
 4. The scaled forward recursion gives the exact likelihood of each whole text.
-
-Counts of the commonest words travel to the executors in a table of bounded size. Counts of all
-others stay distributed and are joined to the words of each document.
 """
 
 from __future__ import annotations
@@ -27,28 +26,34 @@ from surgeline.llm.storage import stored
 from surgeline.llm.words import as_bytes, word_hashes
 
 STATES = 6
-SYMBOL_WORDS = 1000  # words with a symbol of their own
-HEAD_WORDS = 1 << 18  # words whose counts every executor holds
-ROUNDS = 4
+HEAD_WORDS = 1 << 18  # words whose counts and emissions every executor holds
+SAMPLE_TOKENS = 500_000  # about as many tokens does the driver learn the first model from
+LEAST_RISE = 1e-3  # rise of the log10 likelihood a token below which the training ends
+SAMPLE_LEAST_RISE = 2e-4  # the same for the first model, on average over its last five steps
 SEGMENT = 64  # tokens that the recursions of the training run over at a time
 END = np.array([1], np.uint64)  # the end token; no word hash is 1 but by chance
+BY_STATE = [f"state_{k}" for k in range(STATES)]
 COUNTED = 4_000_000  # tokens that a counting task holds before it passes sums on
 
 
 @dataclass
 class Vocabulary:
-    """Head words, sorted by hash, with their counts and symbols; ``norms``: log10 of what a count
-    is divided by within a shared symbol (0 for words of their own)."""
+    """Head words, sorted by hash, with their counts and symbols."""
     hashes: np.ndarray
     counts: np.ndarray
     symbols: np.ndarray
-    norms: np.ndarray
     tokens: int
     words: int
 
     @property
     def tail(self) -> int:
-        return len(self.norms) - 1
+        """The symbol of all other words."""
+        return len(self.hashes)
+
+    @property
+    def kinds(self) -> np.ndarray:
+        """Words behind each symbol; a word never seen is one of the others."""
+        return np.append(np.ones(self.tail), self.words - self.tail + 1)
 
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places of ``words`` in the head, and whether they are there."""
@@ -80,15 +85,8 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     total = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("words")).first()
     top = counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toArrow()
     hashes, n = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
-    rank = np.arange(len(n))
-    symbols = np.where(rank < SYMBOL_WORDS, rank, SYMBOL_WORDS + np.log2(np.maximum(rank, SYMBOL_WORDS) / SYMBOL_WORDS).astype(int))
-    tail = SYMBOL_WORDS + 1 + int(np.log2(HEAD_WORDS / SYMBOL_WORDS))
-    sums = np.bincount(symbols, n + 1.0, tail + 1)
-    sums[:SYMBOL_WORDS] = 1
-    tokens, words = total["tokens"] or 0, total["words"]
-    sums[tail] = tokens - n.sum() + words - len(n) + 1  # one more for a word never seen
     order = np.argsort(hashes)
-    return Vocabulary(hashes[order], n[order], symbols[order].astype(np.int32), np.log10(np.maximum(sums, 1)), tokens, words)
+    return Vocabulary(hashes[order], n[order], order.astype(np.int32), total["tokens"] or 0, total["words"])
 
 
 class HiddenMarkov:
@@ -103,18 +101,25 @@ class HiddenMarkov:
         return cls(np.full(states, 1 / states), draw.dirichlet(np.full(states, 5.0), states), draw.dirichlet(np.full(symbols, 1.0), states))
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray, symbols: int, states: int = STATES) -> HiddenMarkov:
-        """From expected counts: starts, transitions, then emissions; each cell gets a little extra."""
-        start, move, emit = np.split(counts + 0.1, [states, states + states * states])
-        move, emit = move.reshape(states, states), emit.reshape(states, symbols)
-        return cls(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=1, keepdims=True))
+    def from_counts(cls, counts: np.ndarray, symbols: int, states: int = STATES, kinds: np.ndarray | float = 1.0) -> HiddenMarkov:
+        """From expected counts: starts, transitions, then emissions. Every word counts once more,
+        dealt to the states by their shares of all tokens; ``kinds``: words behind each symbol."""
+        start, move, emit, _ = np.split(counts, np.cumsum([states, states * states, states * symbols]))
+        start, move, emit = start + 0.1, move.reshape(states, states) + 0.1, emit.reshape(states, symbols)
+        sums = emit.sum(axis=1)
+        share = (sums + 1) / (sums.sum() + states)
+        mass = sums + share * np.broadcast_to(kinds, symbols).sum()
+        model = cls(start / start.sum(), move / move.sum(axis=1, keepdims=True), (emit + share[:, None] * kinds) / mass[:, None])
+        model.share, model.mass = share, mass
+        return model
 
     def expected_counts(self, sequences: list[np.ndarray]) -> np.ndarray:
         """Forward and backward recursions over segments of the sequences. A segment that continues
-        a text starts from the long-run mix of states."""
+        a text starts from the long-run mix of states. The last value is the log10 likelihood."""
         states = len(self.start)
         pieces = [(s[k: k + SEGMENT], k == 0) for s in sequences for k in range(0, len(s), SEGMENT)]
         starts, moves, emits = np.zeros(states), np.zeros((states, states)), np.zeros((states, self.emit.shape[1]))
+        likelihood = 0.0
         usual = np.linalg.matrix_power(self.move, 64)[0]
         emission = np.ascontiguousarray(self.emit.T).astype(np.float32)
         move = self.move.astype(np.float32)
@@ -133,7 +138,9 @@ class HiddenMarkov:
             state = np.where(fresh[:, None], self.start, usual).astype(np.float32)
             for t, n in enumerate(alive):
                 state = (state if t == 0 else state[:n] @ move) * seen[t, :n]
-                state /= state.sum(axis=1, keepdims=True)
+                scale = state.sum(axis=1, keepdims=True)
+                likelihood += float(np.log10(scale).sum(dtype=np.float64))
+                state /= scale
                 forward[t, :n] = state
             backward = np.ones((len(part), states), np.float32)
             for t in range(len(alive) - 1, -1, -1):
@@ -152,7 +159,7 @@ class HiddenMarkov:
             places = (np.arange(lengths[0])[:, None] < lengths)
             for s in range(states):
                 emits[s] += np.bincount(grid[places], forward[places, s], emits.shape[1])
-        return np.concatenate([starts, moves.ravel(), emits.ravel()])
+        return np.concatenate([starts, moves.ravel(), emits.ravel(), [likelihood]])
 
     def log10_likelihoods(self, sequences: list[np.ndarray]) -> np.ndarray:
         """Exact log10 probability of each sequence by the scaled forward recursion."""
@@ -176,55 +183,103 @@ class HiddenMarkov:
 
 
 def _symbols(batch: pa.RecordBatch, name: str) -> list[np.ndarray]:
-    return [np.frombuffer(x, np.int16) for x in batch.column(batch.schema.get_field_index(name)).to_pylist()]
+    return [np.frombuffer(x, np.int32) for x in batch.column(batch.schema.get_field_index(name)).to_pylist()]
 
 
 def _encoder(vocabulary):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v, row = vocabulary.value, TaskContext.get().partitionId() << 40
         logs = np.log10(v.counts + 1.0)
-        shared = v.symbols >= SYMBOL_WORDS
         for batch in batches:
-            columns = [[] for _ in range(6)]
+            columns = [[] for _ in range(5)]
             for text in as_bytes(batch.column(2)):
                 words = np.concatenate([word_hashes(text), END])
                 at, known = v.find(words)
                 found = at[known]
-                symbols = np.full(len(words), v.tail, np.int16)
+                symbols = np.full(len(words), v.tail, np.int32)
                 if len(found):
                     symbols[known] = v.symbols[found]
-                for column, value in zip(columns, (len(words), len(found), logs[found].sum(), logs[found][shared[found]].sum(),
-                                                   symbols.tobytes(), words[~known].view(np.int64))):
+                for column, value in zip(columns, (len(words), len(found), logs[found].sum(), symbols.tobytes(), words[~known].view(np.int64))):
                     column.append(value)
             rows = pa.array(np.arange(row, row + batch.num_rows))
             row += batch.num_rows
-            ends = np.concatenate(([0], np.cumsum([len(x) for x in columns[5]]))).astype(np.int32)
+            ends = np.concatenate(([0], np.cumsum([len(x) for x in columns[4]]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [rows, batch.column(0), batch.column(1), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                 pa.array(columns[2], pa.float64()), pa.array(columns[3], pa.float64()), pa.array(columns[4], pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*columns[5], np.zeros(0, np.int64)])))],
-                names=["row", "doc_id", "held_out", "n_tokens", "head_known", "head_log", "shared_log", "symbols", "tail"])
+                 pa.array(columns[2], pa.float64()), pa.array(columns[3], pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*columns[4], np.zeros(0, np.int64)])))],
+                names=["row", "doc_id", "held_out", "n_tokens", "head_known", "head_log", "symbols", "tail"])
     return encode
 
 
-def _baum_welch(encoded: DataFrame, symbols: int) -> HiddenMarkov:
-    model = HiddenMarkov.initial(symbols)
-    training = encoded.where(~F.col("held_out")).select("symbols")
-    for _ in range(ROUNDS):
-        shared = encoded.sparkSession.sparkContext.broadcast(model)
+def _first_model(training: DataFrame, vocabulary: Vocabulary) -> HiddenMarkov:
+    """A model of a sample of the training texts, from a random start."""
+    symbols, texts, size = vocabulary.tail + 1, [], 0
+    part = max(1, vocabulary.tokens // SAMPLE_TOKENS)
+    rows = training.where(F.pmod(F.xxhash64("row"), F.lit(part)) == 0).select(F.substring("symbols", 1, 4 * SAMPLE_TOKENS // 10).alias("symbols"))
+    for row in rows.toLocalIterator():
+        texts.append(np.frombuffer(row["symbols"], np.int32))
+        size += len(texts[-1])
+        if size >= 2 * SAMPLE_TOKENS:
+            break
+    model, reached = HiddenMarkov.initial(symbols), []
+    while size and (len(reached) < 6 or reached[-1] - reached[-6] > 5 * SAMPLE_LEAST_RISE * size):
+        counts = model.expected_counts(texts)
+        reached.append(counts[-1])
+        model = HiddenMarkov.from_counts(counts, symbols, kinds=vocabulary.kinds)
+    return model
+
+
+def _baum_welch(training: DataFrame, vocabulary: Vocabulary) -> HiddenMarkov:
+    symbols, last = vocabulary.tail + 1, -np.inf
+    model = _first_model(training, vocabulary)
+    fixed = 1 + STATES  # rows of starts and transitions, in front of those of the symbols
+    while True:
+        shared = training.sparkSession.sparkContext.broadcast(model)
 
         def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            counts = 0
+            counts = np.zeros(STATES * (fixed + symbols) + 1)
             for batch in batches:
-                counts = counts + shared.value.expected_counts(_symbols(batch, "symbols"))
-            cells = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(np.atleast_1d(counts)[cells].astype(np.float64))], names=["cell", "n"])
-
-        sums = training.mapInArrow(expect, "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.zeros(STATES + STATES * STATES + STATES * symbols)
-        counts[sums["cell"].to_numpy()] = sums["n"].to_numpy()
-        model = HiddenMarkov.from_counts(counts, symbols)
-    return model
+                counts += shared.value.expected_counts(_symbols(batch, "symbols"))
+            rows = np.concatenate([counts[: STATES * fixed].reshape(fixed, STATES), counts[STATES * fixed: -1].reshape(STATES, symbols).T,
+                                   np.full((1, STATES), counts[-1])])
+            cells = np.flatnonzero(rows.any(axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), *(pa.array(rows[cells, k]) for k in range(STATES))],
+                                             names=["cell", *BY_STATE])
+
+        sums = (training.select("symbols").mapInArrow(expect, "cell int, " + ", ".join(f"{c} double" for c in BY_STATE))
+                .groupBy("cell").agg(*(F.sum(c).alias(c) for c in BY_STATE)).toArrow())
+        rows = np.zeros((fixed + symbols + 1, STATES))
+        rows[sums["cell"].to_numpy()] = np.stack([sums[c].to_numpy() for c in BY_STATE], axis=1)
+        counts = np.concatenate([rows[:fixed].ravel(), rows[fixed:-1].T.ravel(), rows[-1, :1]])
+        model = HiddenMarkov.from_counts(counts, symbols, kinds=vocabulary.kinds)
+        shared.unpersist()
+        if counts[-1] - last <= LEAST_RISE * vocabulary.tokens:
+            return model
+        last = counts[-1]
+
+
+def _rare_words(training: DataFrame, model: HiddenMarkov, tail: int) -> DataFrame:
+    """Count and emission probabilities of every training word outside the head."""
+    shared = training.sparkSession.sparkContext.broadcast(model)
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = shared.value
+        for batch in batches:
+            texts = _symbols(batch, "symbols")
+            words, codes, n = np.unique(batch.column(1).flatten().to_numpy(), return_inverse=True, return_counts=True)
+            joined = np.concatenate([*texts, np.zeros(0, np.int32)])
+            joined[joined == tail] = tail + codes  # a symbol for each rare word of the batch
+            own = HiddenMarkov(m.start, m.move, np.concatenate([m.emit[:, :tail], np.repeat(m.emit[:, tail:], len(words), axis=1)], axis=1))
+            counts = own.expected_counts(np.split(joined, np.cumsum([len(t) for t in texts])[:-1])) if len(words) else np.zeros(1)
+            by_state = counts[STATES * (1 + STATES): -1].reshape(STATES, -1)[:, tail:]
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.int64()), pa.array(n, pa.int64()), *(pa.array(c) for c in by_state)],
+                                             names=["word", "n", *BY_STATE])
+
+    return (training.where(F.size("tail") > 0).select("symbols", "tail")
+            .mapInArrow(expect, "word long, n long, " + ", ".join(f"{c} double" for c in BY_STATE))
+            .groupBy("word").agg(F.sum("n").alias("n"), *(((F.sum(c) + float(model.share[k])) / float(model.mass[k])).alias(c)
+                                                          for k, c in enumerate(BY_STATE))))
 
 
 def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -244,24 +299,38 @@ def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_
     context = docs.sparkSession.sparkContext
     encoded = stored(texts.mapInArrow(_encoder(context.broadcast(vocabulary)),
                                       "row long, doc_id long, held_out boolean, n_tokens long, head_known long, head_log double, "
-                                      "shared_log double, symbols binary, tail array<long>"), "encoded-texts")
-    model = _baum_welch(encoded, len(vocabulary.norms))
-    model.emit = model.emit / 10 ** vocabulary.norms
+                                      "symbols binary, tail array<long>"), "encoded-texts")
+    training, tail = encoded.where(~F.col("held_out")), vocabulary.tail
+    model = _baum_welch(training, vocabulary)
+    words = stored(_rare_words(training, model, tail), "rare-words")
+    rare = (encoded.select("row", F.posexplode("tail").alias("place", "word")).join(words, "word")
+            .groupBy("row").agg(F.count("*").alias("tail_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("tail_log"),
+                                F.collect_list(F.struct("place", *BY_STATE)).alias("rare")))
+    model.emit[:, tail] = model.share / model.mass  # from here on the symbol of words never seen
     shared = context.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = shared.value
         for batch in batches:
-            likelihood = shared.value.log10_likelihoods(_symbols(batch, "symbols")) if batch.num_rows else np.zeros(0)
-            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in range(7)), pa.array(likelihood)], names=[*batch.schema.names[:7], "likelihood"])
-
-    scored = encoded.drop("tail").mapInArrow(score, "row long, doc_id long, held_out boolean, n_tokens long, head_known long, "
-                                                    "head_log double, shared_log double, likelihood double")
-    rare = stored(encoded.select("row", F.explode("tail").alias("word")).join(counts, "word")
-                  .groupBy("row").agg(F.count("*").alias("tail_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("tail_log")), "rare-words")
-    tail_log = F.coalesce("tail_log", F.lit(0.0))
+            likelihood = np.zeros(0)
+            if batch.num_rows:
+                texts = [t.copy() for t in _symbols(batch, "symbols")]
+                found = batch.column(batch.schema.get_field_index("rare"))
+                ends = np.cumsum(found.value_lengths().fill_null(0).to_numpy())
+                places, *by_state = (c.to_numpy() for c in found.flatten().flatten())
+                for text, begin, end in zip(texts, [0, *ends[:-1]], ends):
+                    if end > begin:
+                        text[np.flatnonzero(text == tail)[places[begin:end]]] = np.arange(tail + 1 + begin, tail + 1 + end)
+                likelihood = HiddenMarkov(m.start, m.move, np.concatenate([m.emit, np.stack(by_state)], axis=1)).log10_likelihoods(texts)
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in range(7)), pa.array(likelihood)],
+                                             names=["doc_id", "held_out", "n_tokens", "head_known", "head_log", "tail_known", "tail_log", "score"])
+
+    scored = (encoded.drop("tail").join(rare, "row", "left")
+              .select("doc_id", "held_out", "n_tokens", "head_known", "head_log", "tail_known", "tail_log", "symbols", "rare")
+              .mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, head_known long, head_log double, tail_known long, "
+                                 "tail_log double, score double"))
     each = float(np.log10(vocabulary.tokens + vocabulary.words + 1.0))
-    return scored.join(rare, "row", "left").select(
+    return scored.select(
         "doc_id", "held_out", "n_tokens", (F.col("head_known") + F.coalesce("tail_known", F.lit(0))).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
-        (F.col("head_log") + tail_log - F.col("n_tokens") * each).alias("base_score"),
-        (F.col("likelihood") + F.col("shared_log") + tail_log).alias("score"))
+        (F.col("head_log") + F.coalesce("tail_log", F.lit(0.0)) - F.col("n_tokens") * each).alias("base_score"), "score")

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from surgeline.llm import markov_model
 from surgeline.llm.byte_bpe import ByteBpe, encode_documents
 from surgeline.llm.byte_pieces import read_vocabulary
 from surgeline.llm.labelled import held_out
@@ -109,6 +110,16 @@ def test_training_rounds_raise_the_likelihood():
     assert last > 1.1 * 80 * 30 * math.log10(0.25) * 0.9
 
 
+@pytest.mark.parametrize("head", [1 << 18, 2400])
+def test_rare_words_are_known_by_their_state(spark, monkeypatch, head):
+    monkeypatch.setattr(markov_model, "HEAD_WORDS", head)
+    rng = random.Random(6)
+    kinds = [[f"{kind}{k}" for k in range(1500)] for kind in "ab"]  # made-up words of two kinds that take turns
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(kinds[k % 2]) for k in range(60))) for i in range(1500)], "doc_id long, text string")
+    row = language_model_scores(docs, held_out("doc_id", 7, 2)).where("held_out").selectExpr("sum(score - base_score) / sum(n_tokens) AS gain").first()
+    assert row["gain"] > 0.15  # knowing the kind of every word gains log10(2) = 0.30
+
+
 def test_language_model_base_scores(spark):
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate([*ODD, "The end", "a b a", "unseen words"] * 2)], "doc_id long, text string, row int")
     texts = {r["doc_id"]: [*(r["text"] or "").encode().lower().split(), None] for r in docs.collect()}

@@ -182,8 +182,17 @@ class HiddenMarkov:
         return out
 
 
+def _packed(symbols: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on: the high bytes are mostly 0 and compress well."""
+    return symbols.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
 def _symbols(batch: pa.RecordBatch, name: str) -> list[np.ndarray]:
-    return [np.frombuffer(x, np.int32) for x in batch.column(batch.schema.get_field_index(name)).to_pylist()]
+    return [_unpacked(x) for x in batch.column(batch.schema.get_field_index(name)).to_pylist()]
 
 
 def _encoder(vocabulary):
@@ -199,7 +208,7 @@ def _encoder(vocabulary):
                 symbols = np.full(len(words), v.tail, np.int32)
                 if len(found):
                     symbols[known] = v.symbols[found]
-                for column, value in zip(columns, (len(words), len(found), logs[found].sum(), symbols.tobytes(), words[~known].view(np.int64))):
+                for column, value in zip(columns, (len(words), len(found), logs[found].sum(), _packed(symbols), words[~known].view(np.int64))):
                     column.append(value)
             rows = pa.array(np.arange(row, row + batch.num_rows))
             row += batch.num_rows
@@ -216,9 +225,9 @@ def _first_model(training: DataFrame, vocabulary: Vocabulary) -> HiddenMarkov:
     """A model of a sample of the training texts, from a random start."""
     symbols, texts, size = vocabulary.tail + 1, [], 0
     part = max(1, vocabulary.tokens // SAMPLE_TOKENS)
-    rows = training.where(F.pmod(F.xxhash64("row"), F.lit(part)) == 0).select(F.substring("symbols", 1, 4 * SAMPLE_TOKENS // 10).alias("symbols"))
+    rows = training.where(F.pmod(F.xxhash64("row"), F.lit(part)) == 0).select("symbols")
     for row in rows.toLocalIterator():
-        texts.append(np.frombuffer(row["symbols"], np.int32))
+        texts.append(_unpacked(row["symbols"])[: SAMPLE_TOKENS // 10])
         size += len(texts[-1])
         if size >= 2 * SAMPLE_TOKENS:
             break
@@ -244,10 +253,10 @@ def _baum_welch(training: DataFrame, vocabulary: Vocabulary) -> HiddenMarkov:
             rows = np.concatenate([counts[: STATES * fixed].reshape(fixed, STATES), counts[STATES * fixed: -1].reshape(STATES, symbols).T,
                                    np.full((1, STATES), counts[-1])])
             cells = np.flatnonzero(rows.any(axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), *(pa.array(rows[cells, k]) for k in range(STATES))],
+            yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), *(pa.array(rows[cells, k].astype(np.float32)) for k in range(STATES))],
                                              names=["cell", *BY_STATE])
 
-        sums = (training.select("symbols").mapInArrow(expect, "cell int, " + ", ".join(f"{c} double" for c in BY_STATE))
+        sums = (training.select("symbols").mapInArrow(expect, "cell int, " + ", ".join(f"{c} float" for c in BY_STATE))
                 .groupBy("cell").agg(*(F.sum(c).alias(c) for c in BY_STATE)).toArrow())
         rows = np.zeros((fixed + symbols + 1, STATES))
         rows[sums["cell"].to_numpy()] = np.stack([sums[c].to_numpy() for c in BY_STATE], axis=1)
@@ -273,12 +282,12 @@ def _rare_words(training: DataFrame, model: HiddenMarkov, tail: int) -> DataFram
             own = HiddenMarkov(m.start, m.move, np.concatenate([m.emit[:, :tail], np.repeat(m.emit[:, tail:], len(words), axis=1)], axis=1))
             counts = own.expected_counts(np.split(joined, np.cumsum([len(t) for t in texts])[:-1])) if len(words) else np.zeros(1)
             by_state = counts[STATES * (1 + STATES): -1].reshape(STATES, -1)[:, tail:]
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.int64()), pa.array(n, pa.int64()), *(pa.array(c) for c in by_state)],
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.int64()), pa.array(n, pa.int64()), *(pa.array(c.astype(np.float32)) for c in by_state)],
                                              names=["word", "n", *BY_STATE])
 
     return (training.where(F.size("tail") > 0).select("symbols", "tail")
-            .mapInArrow(expect, "word long, n long, " + ", ".join(f"{c} double" for c in BY_STATE))
-            .groupBy("word").agg(F.sum("n").alias("n"), *(((F.sum(c) + float(model.share[k])) / float(model.mass[k])).alias(c)
+            .mapInArrow(expect, "word long, n long, " + ", ".join(f"{c} float" for c in BY_STATE))
+            .groupBy("word").agg(F.sum("n").alias("n"), *(((F.sum(c) + float(model.share[k])) / float(model.mass[k])).cast("float").alias(c)
                                                           for k, c in enumerate(BY_STATE))))
 
 
@@ -314,7 +323,7 @@ def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_
         for batch in batches:
             likelihood = np.zeros(0)
             if batch.num_rows:
-                texts = [t.copy() for t in _symbols(batch, "symbols")]
+                texts = _symbols(batch, "symbols")
                 found = batch.column(batch.schema.get_field_index("rare"))
                 ends = np.cumsum(found.value_lengths().fill_null(0).to_numpy())
                 places, *by_state = (c.to_numpy() for c in found.flatten().flatten())

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgeline.llm.byte_bpe import encode_documents
+from surgeline.llm.curve_shards import curve_shards
 from surgeline.llm.decontamination import leaked_passages
 from surgeline.llm.digest_index import DigestIndex, bucket_count
 from surgeline.llm.host_reputation import Rule, judge_urls, url_parts
@@ -96,3 +97,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_language_model(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of each document by a hidden Markov model of six sevenths of them."""
     return language_model_scores(read_table(spark, folder, "documents"), held_out("doc_id", 7, 2))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen shards of near-equal row counts, each with a narrow range of source, language, length
+    and id, so that filters on any of them skip most shards."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "lang", "n_chars", (F.octet_length(text) + 1).cast("long").alias("size"),
+                                                         F.crc32(text).alias("text_crc32"))
+    return curve_shards(docs, ["source", "lang", "n_chars", "doc_id"]).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve")

@@ -15,50 +15,58 @@ from surgeline.llm.ordering import numbered
 BITS = 4  # every dimension is cut into 2**BITS quantiles
 
 
-def _gray(i: int) -> int:
-    return i ^ (i >> 1)
+def _turned(value: int, by: int, dims: int) -> int:
+    """The lowest ``dims`` bits of ``value``, rotated left."""
+    by %= dims
+    return (value << by | value >> (dims - by)) & ((1 << dims) - 1)
 
 
-def _entry(i: int) -> int:
-    """Corner at which the curve enters the i-th part of a cube."""
-    return _gray((i - 1) // 2 * 2) if i else 0
+def _turns(dims: int) -> list[int]:
+    """How the curve runs through a cube, for every way the cube can be turned and each of its parts.
 
-
-def _axis(i: int, dims: int) -> int:
-    """Axis along which the curve leaves the i-th part: the number of ones that end its odd neighbour."""
-    odd = i if i % 2 else i - 1
-    return (((odd + 1) & -(odd + 1)).bit_length() - 1) % dims if i else 0
+    Seen from the corner where the curve enters, the parts follow each other in Gray-code order. An
+    entry holds the part's place in that order in its lowest ``dims`` bits and above them the turn of
+    the part itself, a number made of its entry corner and the axis along which the curve leaves it.
+    """
+    parts = 1 << dims
+    gray = [i ^ (i >> 1) for i in range(parts)]
+    table = []
+    for turn in range(parts * dims):
+        corner, axis = turn % parts, turn // parts
+        for part in range(parts):
+            place = gray.index(_turned(part ^ corner, dims - 1 - axis, dims))
+            entry = gray[(place - 1) // 2 * 2] if place else 0
+            odd = place if place % 2 else place - 1
+            leaves = ((odd + 1) & -(odd + 1)).bit_length() - 1 if place else 0  # ones at the end of ``odd``
+            turn_of_part = (axis + leaves + 1) % dims * parts + (corner ^ _turned(entry, axis + 1, dims))
+            table.append(turn_of_part << dims | place)
+    return table
 
 
 def _table(values) -> Column:
     return F.array(*(F.lit(v) for v in values))
 
 
-def hilbert_index(cells: list[Column], bits: int = BITS) -> Column:
-    """Place on the Hilbert curve of the point whose coordinates, below ``2**bits``, are ``cells``.
+def hilbert_index(point: Column, dims: int, bits: int = BITS) -> Column:
+    """Place on the Hilbert curve of ``point``, an array of ``dims`` coordinates below ``2**bits``.
+    From the highest bit down, one bit of every coordinate names a part of the current cube, and the
+    part's place on the curve is the next digit of the index."""
+    turns, digit = _table(_turns(dims)), F.lit((1 << dims) - 1)
 
-    From the highest bit down, one bit of every coordinate names a part of the current cube. Seen
-    from the corner where the curve enters, the parts follow each other in Gray-code order; the
-    number of the part is the next digit of the index.
-    """
-    dims, parts = len(cells), 1 << len(cells)
-    numbers = _table(number for _, number in sorted((_gray(i), i) for i in range(parts)))
-    entries, axes = _table(map(_entry, range(parts))), _table(_axis(i, dims) for i in range(parts))
+    def with_digit(cube: Column) -> Column:
+        return F.shiftleft(cube["index"], dims) + cube["way"].bitwiseAND(digit)
 
-    def turned(value: Column, by: Column) -> Column:
-        """The lowest ``dims`` bits of ``value``, rotated left."""
-        wide = F.call_function("shiftleft", value, by)
-        return wide.bitwiseOR(F.call_function("shiftright", wide, F.lit(dims))).bitwiseAND(F.lit(parts - 1))
+    def index(point: Column) -> Column:
+        def descend(cube: Column, bit: Column) -> Column:
+            part = sum((F.shiftleft(F.call_function("shiftright", point[k], bit).bitwiseAND(F.lit(1)), k) for k in range(dims)), F.lit(0))
+            turn = F.shiftright(cube["way"], dims)
+            return F.struct(with_digit(cube).alias("index"), F.element_at(turns, F.shiftleft(turn, dims) + part + 1).alias("way"))
 
-    def descend(cube: Column, bit: Column) -> Column:
-        part = sum((F.call_function("shiftright", cell, bit).bitwiseAND(F.lit(1)) * (1 << k) for k, cell in enumerate(cells)), F.lit(0))
-        number = F.element_at(numbers, turned(part.bitwiseXOR(cube["corner"]), dims - 1 - cube["axis"]) + 1)
-        return F.struct((cube["index"] * parts + number).alias("index"),
-                        cube["corner"].bitwiseXOR(turned(F.element_at(entries, number + 1), cube["axis"] + 1)).alias("corner"),
-                        ((cube["axis"] + F.element_at(axes, number + 1) + 1) % dims).alias("axis"))
+        start = F.struct(F.lit(0).cast("long").alias("index"), F.lit(0).alias("way"))
+        return F.aggregate(_table(reversed(range(bits))), start, descend, with_digit)
 
-    start = F.struct(F.lit(0).cast("long").alias("index"), F.lit(0).alias("corner"), F.lit(0).alias("axis"))
-    return F.aggregate(_table(reversed(range(bits))), start, descend)["index"]
+    # As an element of an array the point is worked out once, not again for each of its bits.
+    return F.transform(F.array(point), index)[0]
 
 
 def _measure(docs: DataFrame, column: str) -> Column:
@@ -68,16 +76,15 @@ def _measure(docs: DataFrame, column: str) -> Column:
     return F.col(column).cast("double")
 
 
-def quantiles(docs: DataFrame, dimensions: list[str], bits: int = BITS) -> list[Column]:
+def quantiles(docs: DataFrame, dimensions: list[str], bits: int = BITS) -> Column:
     """The quantile, from 0 to ``2**bits - 1``, that each row belongs to in every dimension. The
     bounds are a few numbers for each dimension, whatever the size of ``docs``. Null counts as lowest."""
     shares = [k / (1 << bits) for k in range(1, 1 << bits)]
-    bounds = docs.agg(*(F.percentile_approx(_measure(docs, d), shares).alias(str(i)) for i, d in enumerate(dimensions))).first()
-
-    def cell(measure: Column, found: list[float] | None) -> Column:
-        return F.size(F.filter(_table(found), lambda bound: bound < measure)) if found else F.lit(0)
-
-    return [cell(_measure(docs, d), found) for d, found in zip(dimensions, bounds)]
+    measures = [_measure(docs, d) for d in dimensions]
+    bounds = docs.agg(*(F.percentile_approx(m, shares).alias(str(i)) for i, m in enumerate(measures))).first()
+    none = F.array().cast("array<double>")
+    return F.zip_with(F.array(*(_table(found) if found else none for found in bounds)), F.array(*measures),
+                      lambda found, measure: F.size(F.filter(found, lambda bound: bound < measure)))
 
 
 def curve_shards(docs: DataFrame, dimensions: list[str], shards: int = 16, id_col: str = "doc_id") -> DataFrame:
@@ -88,7 +95,7 @@ def curve_shards(docs: DataFrame, dimensions: list[str], shards: int = 16, id_co
     some stay empty. Rows in the same cell are ordered by the dimensions themselves, then by id.
     Repeated rows each get a slot. Nulls come first in every dimension. Further columns are kept.
     """
-    placed = docs.withColumn("curve", hilbert_index(quantiles(docs, dimensions)))
+    placed = docs.withColumn("curve", hilbert_index(quantiles(docs, dimensions), len(dimensions)))
     order = ["curve", *(d for d in dimensions if d != id_col), id_col]
     ranked = numbered(placed.withColumn("_all", F.lit(0)), ["_all"], order)
     shard = F.expr(f"position * {shards} div group_rows")

@@ -77,7 +77,7 @@ def test_blocks_of_long_conversations_join_to_the_same_repair(spark):
 @pytest.mark.parametrize("dims,bits", [(2, 3), (3, 2), (4, 2)])
 def test_the_curve_visits_every_cell_by_steps_of_one(spark, dims, bits):
     cells = spark.createDataFrame([*itertools.product(range(1 << bits), repeat=dims)], ", ".join(f"c{k} int" for k in range(dims)))
-    rows = sorted((row[-1], row[:-1]) for row in cells.withColumn("h", hilbert_index([F.col(c) for c in cells.columns], bits)).collect())
+    rows = sorted((row[-1], row[:-1]) for row in cells.withColumn("h", hilbert_index(F.array(*cells.columns), dims, bits)).collect())
     assert [h for h, _ in rows] == [*range(1 << bits * dims)]
     assert all(sum(abs(a - b) for a, b in zip(p, q)) == 1 for (_, p), (_, q) in zip(rows, rows[1:]))
 

@@ -15,11 +15,12 @@ import re
 import struct
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import SparkFiles
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ WHITE_RUN = re.compile(r"\s[ \n]")
 SPACED_WORD = regex.compile(r"\s*\S+|\s+")
 LEXICON_WORDS = 65_536
 COUNTED_WORDS = 200_000  # words that a task counts at a time; rarer ones give way (lossy counting)
-CACHED_WORDS = 500_000  # words whose ids a worker remembers before it starts afresh
+CACHED_WORDS = 1_000_000  # words whose ids a worker remembers; then it forgets the later half
 LONG_PIECE = 64  # bytes from which a piece is merged by itself
 ROWS = 500  # texts whose words are merged together
 
@@ -154,9 +155,10 @@ class ByteBpe(dict):
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """Encode every text; words not met before are looked up and merged together."""
-        if len(self) > CACHED_WORDS:
+        if len(self) > CACHED_WORDS:  # common words were met first, so they are the ones to keep
+            kept = dict(islice(self.items(), CACHED_WORDS // 2))
             self.clear()
-            self.update(self.special)
+            self.update(kept)
         texts = [*map(self.words, texts)]
         self.learn(set().union(*texts) - self.keys())
         return [b"".join(map(self.__getitem__, words)) for words in texts]
@@ -165,6 +167,18 @@ class ByteBpe(dict):
         return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
+_coders: dict[str, ByteBpe] = {}
+
+
+def _worker_coder(lexicon: str, vocabulary: Broadcast) -> ByteBpe:
+    """The coder of this worker process. It outlives the task, so that later tasks of the job know the
+    words that earlier ones merged; a coder for another lexicon takes its place."""
+    if lexicon not in _coders:
+        _coders.clear()
+        _coders[lexicon] = ByteBpe(vocabulary.value, Transducer(SparkFiles.get(lexicon)))
+    return _coders[lexicon]
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Word counts of a partition, with words that stay rare dropped whenever too many are held."""
     counts, dropped = Counter(), 1
@@ -217,7 +231,7 @@ def encode_documents(docs: DataFrame, vocabulary_path: str | None = None, id_col
     names = ["doc_id", *["ids"] * with_ids, "n_tokens", "ids_sha256", "decoded_sha256"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = ByteBpe(shared.value, Transducer(SparkFiles.get(lexicon)))
+        coder = _worker_coder(lexicon, shared)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 part = batch.slice(start, ROWS)

@@ -6,13 +6,12 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgeline import settings
-from surgeline.plans import escalation, evaluation, features, models, performance, profiling, readings
+from surgeline.plans import escalation, evaluation, features, horizons, models, performance, profiling, readings
 from surgeline.operators.rolling import grid_bounds
 from surgeline.session import require_checkpoint_dir
 from surgeline.sources import responses, tables
@@ -21,13 +20,16 @@ from surgeline.streaming import ingest as stream_ingest
 
 log = logging.getLogger("surgeline.jobs")
 
+# Grid day of a system without visits and incidents, whose series are empty.
+NO_DATA_DAY = dt.date(1970, 1, 1)
+
 
 def _span(spark: SparkSession, base_dir: str) -> tuple[dt.date, dt.date]:
     """First and last day of the admitted visits and allocations: the default grid span."""
     row = performance.event_span(tables.ed_visits(spark, base_dir),
                                  tables.ambulance_incidents(spark, base_dir),
                                  settings.AE_SITES, settings.AMBULANCE_CCG).first()
-    return row["first_day"], row["last_day"]
+    return row["first_day"] or NO_DATA_DAY, row["last_day"] or NO_DATA_DAY
 
 
 def ae_departures(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,6 +57,11 @@ def binary_breach_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return performance.breach_flags(performance_series(spark, base_dir))
 
 
+def breach_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    score = escalation.weighted_score_wide(_escalation_readings(spark, base_dir), settings.TRUST_WEIGHTS)
+    return performance.breach_episodes(performance_series(spark, base_dir), score)
+
+
 def daily_breach_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return performance.daily_breach_labels(binary_breach_series(spark, base_dir))
 
@@ -99,6 +106,10 @@ def metric_day_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return readings.metric_day_counts(_readings(spark, base_dir))
 
 
+def reporting_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return readings.reporting_gaps(_readings(spark, base_dir))
+
+
 def random_day_sample(spark: SparkSession, base_dir: str) -> DataFrame:
     return readings.random_day_sample(_readings(spark, base_dir))
 
@@ -231,16 +242,16 @@ def confusion_status_calendar(spark: SparkSession, base_dir: str, model_config:
     return evaluation.confusion_status_calendar(scores, evaluation.j_index_threshold(scores), chosen)
 
 
-def ingest_api_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+def ingest_api_responses(spark: SparkSession, base_dir: str, report_path: str | None = None) -> DataFrame:
     """Load the landed responses into a new readings store (created with the six-column schema),
     then run the load again as a restart would: responses already in the ledger are not loaded
-    twice. Logs the responses that gave no rows, by status; returns the store's readings."""
+    twice. Returns the store's readings. The number of responses that gave no rows, by status, is
+    written to ``report_path``, by default a folder beside the store."""
     work = _work_folder(spark, "readings_store")
     args = (tables.api_responses(spark, base_dir), tables.metric_lookup(spark, base_dir),
             tables.org_lookup(spark, base_dir), f"{work}/store", f"{work}/ledger")
-    for attempt in ("load", "restart"):
-        report = responses.load_responses(spark, *args).collect()
-        log.info("%s: responses that gave no rows, by status: %s", attempt, [r.asDict() for r in report])
+    responses.load_responses(spark, *args).write.parquet(report_path or f"{work}/no_rows")
+    responses.load_responses(spark, *args)
     return responses.read_store(spark, f"{work}/store", f"{work}/ledger")
 
 
@@ -391,13 +402,24 @@ def _uncorrelated_frame(spark: SparkSession, base_dir: str, d: int, cutoff: floa
     return models.assemble(models.correlation_filtered(prepared, split, cutoff), m.select("date", "breach").distinct(), split)
 
 
+def _tuned_horizons(spark: SparkSession, vectors: models.DayVectors, days_ahead: tuple[int, ...], report_path: str | None) -> horizons.HorizonModels:
+    """Elastic-net models of the horizons. Their report (chosen config, validation and test ROC AUC,
+    threshold) is written to ``report_path``, by default a new folder under the checkpoint folder."""
+    tuned = horizons.tuned_models(vectors, days_ahead)
+    path = report_path or f"{_work_folder(spark, 'classifier_report')}/report"
+    tuned.summary.write.parquet(path)
+    log.info("report of the breach classifiers: %s", path)
+    tuned.summary = spark.read.parquet(path)
+    return tuned
+
+
 def breach_classifier_elastic_net(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON,
-                                  correlation_cutoff: float | None = None) -> DataFrame:
+                                  correlation_cutoff: float | None = None, report_path: str | None = None) -> DataFrame:
     """Scores of the test days. ``correlation_cutoff`` first drops features until no pair of them
-    is correlated above it."""
-    frame = (_model_frame(spark, base_dir, d) if correlation_cutoff is None
-             else _uncorrelated_frame(spark, base_dir, d, correlation_cutoff))
-    return _classifier(frame, d, "elastic_net")[0].predictions
+    is correlated above it; ``report_path`` receives the ROC AUC report of the model without it."""
+    if correlation_cutoff is not None:
+        return _classifier(_uncorrelated_frame(spark, base_dir, d, correlation_cutoff), d, "elastic_net")[0].predictions
+    return _tuned_horizons(spark, _day_vectors(spark, base_dir), (d,), report_path).predictions.select("date", "pred_0", "breach", "model_config")
 
 
 def breach_classifier_random_forest(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON) -> DataFrame:
@@ -406,34 +428,47 @@ def breach_classifier_random_forest(spark: SparkSession, base_dir: str, d: int =
 
 def hyperparameter_grid_search(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON,
                                kind: str = "elastic_net") -> DataFrame:
+    if kind == "elastic_net":
+        return horizons.tuned_models(_day_vectors(spark, base_dir), (d,)).tuning.select("model_config", "mixture", "penalty", "validation_auc", "chosen")
     result, grid = _classifier(_model_frame(spark, base_dir, d), d, kind, refit=False)
     return models.grid_table(result, grid)
 
 
-def multi_horizon_breach_models(spark: SparkSession, base_dir: str, horizons: tuple[int, ...] = settings.HORIZONS,
-                                kind: str = "elastic_net", parallel_horizons: int = 3,
-                                predictions_path: str | None = None) -> DataFrame:
+def multi_horizon_breach_models(spark: SparkSession, base_dir: str, days_ahead: tuple[int, ...] = settings.HORIZONS,
+                                kind: str = "elastic_net", predictions_path: str | None = None) -> DataFrame:
     """One classifier per horizon, each on its own lags of one shared table of day vectors.
 
     The scored test days of every horizon are written to ``predictions_path``, by default a new
     folder under the checkpoint folder: (date, pred_0, breach, model_config, horizon_days)."""
     vectors = _day_vectors(spark, base_dir)
-
-    def fit(d: int) -> tuple[int, models.ClassifierResult]:
-        return d, _classifier(models.lag_frame(vectors, d), d, kind)[0]
-
-    # Horizons are independent: several run at once so their many short Spark jobs overlap.
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel_horizons, len(horizons)))) as pool:
-        results = dict(pool.map(fit, horizons))
+    if kind == "elastic_net":
+        tuned = _tuned_horizons(spark, vectors, days_ahead, None)
+        predictions, summary = tuned.predictions, tuned.summary
+    else:
+        results = {d: _classifier(models.lag_frame(vectors, d), d, kind)[0] for d in days_ahead}
+        predictions, summary = models.horizon_predictions(results), models.horizon_summary(results)
     path = predictions_path or f"{_work_folder(spark, 'horizon_predictions')}/scores"
-    models.horizon_predictions(results).write.parquet(path)
+    predictions.write.parquet(path)
     log.info("test predictions of every horizon: %s", path)
-    return models.horizon_summary(results)
+    return summary
+
+
+def multi_horizon_test_predictions(spark: SparkSession, base_dir: str, days_ahead: tuple[int, ...] = settings.HORIZONS) -> DataFrame:
+    """The scored test days of every horizon, to compare day by day which horizons saw a breach coming."""
+    return horizons.outcomes_of_test_days(horizons.tuned_models(_day_vectors(spark, base_dir), days_ahead))
+
+
+def upcoming_breach_forecast(spark: SparkSession, base_dir: str, days_ahead: tuple[int, ...] = settings.HORIZONS) -> DataFrame:
+    """Whether the system will breach on each of the days after the latest data."""
+    vectors = _day_vectors(spark, base_dir)
+    return horizons.upcoming_forecast(vectors, _tuned_horizons(spark, vectors, days_ahead, None))
 
 
-def escalation_score_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
+def escalation_score_regressor(spark: SparkSession, base_dir: str, report_path: str | None = None) -> DataFrame:
+    """Forecast table of the test buckets. The accuracy figures are written to ``report_path``, by
+    default a new folder under the checkpoint folder."""
     matrix = regression_matrix(spark, base_dir).checkpoint()
     split = escalation.rolling_origin_split(matrix)
     table, accuracy = models.score_regressor(matrix, split)
-    log.info("escalation score regressor, test buckets: %s", accuracy.first().asDict())
+    accuracy.write.parquet(report_path or f"{_work_folder(spark, 'regressor_report')}/accuracy")
     return table

@@ -134,15 +134,16 @@ def lag_feature_matrix(daily: DataFrame, d: int) -> DataFrame:
                     F.col("l.v").alias("value")))
 
 
+def split_label(pos: Column, n: Column, prop_train: float = 0.6, prop_val: float = 0.2) -> Column:
+    """Split of the day at ``pos`` of ``n`` days in order: floor(n*0.6) train, floor(n*0.2) validation, the rest test."""
+    n_train, n_val = F.floor(n * prop_train), F.floor(n * prop_val)
+    return F.when(pos < n_train, "train").when(pos < n_train + n_val, "validation").otherwise("test")
+
+
 def chronological_split(matrix: DataFrame, prop_train: float = 0.6, prop_val: float = 0.2) -> DataFrame:
-    """'train' / 'validation' / 'test' by date order: floor(n*0.6), floor(n*0.2), rest."""
-    pos = date_positions(matrix)
+    """'train' / 'validation' / 'test' by date order."""
     n = F.count(F.lit(1)).over(Window.partitionBy())
-    n_train = F.floor(n * prop_train)
-    n_val = F.floor(n * prop_val)
-    split = (F.when(F.col("pos") < n_train, "train")
-             .when(F.col("pos") < n_train + n_val, "validation").otherwise("test"))
-    return pos.select("date", split.alias("split"))
+    return date_positions(matrix).select("date", split_label(F.col("pos"), n, prop_train, prop_val).alias("split"))
 
 
 def calendar_levels(date: str) -> list[tuple[str, Column]]:

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from surgeline.functions.timecols import day_before_midnight, parse_wall_clock
+from surgeline.operators.asof import asof_join
 from surgeline.operators.rolling import grid_bounds, rolling_median
+from surgeline.operators.runs import unbroken_runs
 from surgeline.plans.sqltext import sql_list
 from surgeline.settings import AE_SITES, AMBULANCE_CCG
 
@@ -101,6 +103,19 @@ def binary_breach_series(visits: DataFrame, incidents: DataFrame, date_start: dt
     return breach_flags(series, ae_param, ambulance_param)
 
 
+def breach_episodes(series: DataFrame, wide_score: DataFrame, ae_param: float = AE_THRESHOLD_MIN,
+                    ambulance_param: float = AMBULANCE_THRESHOLD_MIN) -> DataFrame:
+    """Every spell of unbroken breach on the 3-hour grid, with its greatest medians and the escalation
+    level at its start (the latest score stamp at or before it). ``series`` is the performance series,
+    ``wide_score`` the weighted score with one row per stamp. A null flag or a missing time ends a spell."""
+    median_of = lambda kind: F.max(F.when(F.col("type") == kind, F.col("medianval"))).alias(kind)
+    breaches = (series.groupBy("time").agg(median_of("ae"), median_of("ambulance"))
+                .where((F.col("ae") > ae_param) & (F.col("ambulance") > ambulance_param)))
+    spells = unbroken_runs(breaches, "time", 3, {"peak_ae": "ae", "peak_ambulance": "ambulance"})
+    return (asof_join(spells, wide_score.select("date", "score_level"), "start_time", "date", ["score_level"])
+            .select("start_time", "end_time", "grid_times", "peak_ae", "peak_ambulance", F.col("score_level").cast("int").alias("level_at_start")))
+
+
 def daily_breach_labels(breaches: DataFrame) -> DataFrame:
     """The breach flag at each midnight, attributed to the day that ends there (1/0)."""
     return (breaches

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from surgeline.functions.nulls import na_strict
@@ -111,6 +111,25 @@ def metric_day_counts(readings: DataFrame, expected: int = 2) -> DataFrame:
             .where(F.col("n") != expected))
 
 
+def reporting_gaps(readings: DataFrame, min_days: int = 5) -> DataFrame:
+    """Runs of at least ``min_days`` days on which a metric of an organisation sent nothing, after its
+    first day; ``ongoing`` if it never reports again. ``feed_silent_days`` counts the days of the gap on
+    which nobody sent anything.
+
+    Days on which anybody reported are numbered once. The numbers at both ends of a gap tell how many
+    such days lie between, so series are never completed over the calendar.
+    """
+    reported = readings.where(F.col("date").isNotNull()).select("metrics_id", "metrics_org", F.to_date("date").alias("day")).distinct()
+    feed = reported.select("day").distinct().withColumn("number", F.row_number().over(Window.orderBy("day")))  # one row per day
+    last = feed.agg(F.struct(F.date_add(F.max("day"), 1).alias("day"), (F.max("number") + 1).alias("number")).alias("last"))
+    following = F.lead(F.struct("day", "number")).over(Window.partitionBy("metrics_id", "metrics_org").orderBy("day"))
+    gaps = (reported.join(feed, "day").withColumn("next", following).crossJoin(F.broadcast(last))  # ``last`` is a single row
+            .withColumn("ongoing", F.col("next").isNull()).withColumn("next", F.coalesce("next", "last"))
+            .withColumn("days", F.datediff("next.day", "day") - 1).where(F.col("days") >= min_days))
+    return gaps.select("metrics_id", "metrics_org", F.date_add("day", 1).alias("gap_start"), F.date_sub("next.day", 1).alias("gap_end"), "days", "ongoing",
+                       (F.col("days") - (F.col("next.number") - F.col("number") - 1)).cast("int").alias("feed_silent_days"))
+
+
 def random_day_sample(readings: DataFrame, draws: int = 10, seed: int = 20240101) -> DataFrame:
     """All readings of the days of ``draws`` readings drawn at random (reproducible by ``seed``).
 

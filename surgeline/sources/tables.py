@@ -6,7 +6,10 @@ columns lazily so Catalyst prunes columns and pushes filters into the Parquet sc
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The six-column readings schema, as stored by the ingest job.
@@ -65,6 +68,20 @@ def org_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "org_lookup")
 
 
+def clean_name(name: str) -> str:
+    """A column name in lower snake case: letters and digits stay, anything else becomes one underscore."""
+    words = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name)
+    return re.sub(r"[^0-9a-z]+", "_", words.lower()).strip("_")
+
+
+def read_lookup_csv(spark: SparkSession, path: str, code_type: str = "string") -> DataFrame:
+    """(code, name) of a lookup kept as CSV with a header, whatever the case, spacing and order of its
+    columns and whatever further columns it has. Codes that are not of ``code_type`` become null."""
+    table = spark.read.csv(path, header=True, quote='"', escape='"', multiLine=True)
+    table = table.toDF(*map(clean_name, table.columns))
+    return table.select(F.col("code").try_cast(code_type).alias("code"), "name")
+
+
 def forecast_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "forecast_scores")
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgeline import settings
-from surgeline.plans import escalation, evaluation, features, horizons, models, performance, profiling, readings
+from surgeline.operators.pairwise import correlated_pairs
+from surgeline.plans import backtest, escalation, evaluation, features, horizons, models, performance, profiling, readings
 from surgeline.operators.rolling import grid_bounds
 from surgeline.session import require_checkpoint_dir
 from surgeline.sources import responses, tables
@@ -380,6 +381,12 @@ def high_correlation_filter(spark: SparkSession, base_dir: str, d: int = setting
     return models.correlation_filtered(prepared, split, cutoff)
 
 
+def metric_correlation_pairs(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON, cutoff: float = 0.9) -> DataFrame:
+    """Pairs of lag features correlated above ``cutoff`` on the training days, to review what the filter removes."""
+    m, split = _matrix_and_split(spark, base_dir, d)
+    return correlated_pairs(m.join(split.where("split = 'train'"), "date", "left_semi"), "date", "feature", "value", cutoff)
+
+
 def univariate_feature_filter(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON) -> DataFrame:
     return models.univariate_filter(_model_frame(spark, base_dir, d))
 
@@ -472,3 +479,10 @@ def escalation_score_regressor(spark: SparkSession, base_dir: str, report_path:
     table, accuracy = models.score_regressor(matrix, split)
     accuracy.write.parquet(report_path or f"{_work_folder(spark, 'regressor_report')}/accuracy")
     return table
+
+
+def escalation_score_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well the score regressor would have predicted every ten days of the history."""
+    matrix = regression_matrix(spark, base_dir).checkpoint()
+    rows = backtest.sliced_rows(matrix, tables.holiday_calendar(spark, base_dir))
+    return backtest.score_backtest(rows, f"{_work_folder(spark, 'score_backtest')}/rows")

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import hashlib
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgeline.llm.storage import stored
+from surgeline.llm.storage import exists, stored
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 DIGESTS_PER_BUCKET = 1_000_000
@@ -26,11 +27,17 @@ def bucket_count(documents: int) -> int:
 
 class DigestIndex:
     """The index stored at ``path``, a folder that all executors share. An index that exists there
-    is opened; otherwise the first ``add`` creates it with ``buckets`` buckets."""
+    is opened with the number of buckets it was made with, which a small table beside it holds;
+    otherwise a new one gets ``buckets`` buckets."""
 
-    SCHEMA = "digest binary, keep_id bigint"
+    SCHEMA = "digest binary, keep_id bigint, batch string"
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 4):
+        layout = f"{path}-layout"
+        if exists(spark, layout):
+            buckets = spark.read.parquet(layout).first()["buckets"]
+        else:
+            spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(layout)
         self.spark, self.path, self.buckets = spark, path, buckets
         self.table = "digest_index_" + hashlib.sha256(path.encode()).hexdigest()[:24]
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table} ({self.SCHEMA}) USING parquet "
@@ -39,9 +46,13 @@ class DigestIndex:
     def rows(self) -> DataFrame:
         return self.spark.table(self.table)
 
-    def add(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    def add(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", batch: str | None = None) -> DataFrame:
         """Deduplicate ``docs`` within itself and against the index, and append its new texts.
 
+        Name the ``batch`` if the job may be stopped before its result is saved: the same documents
+        added again under that name get the same result, because what the batch itself left in the
+        index doesn't count as known.
+
         Texts are equal when identical after deleting ASCII white space; null counts as empty. Of
         equal texts in the batch, the one with the most code points in its original form stays,
         then the smallest id. If the index already holds the text, its id stays and the whole batch
@@ -55,10 +66,11 @@ class DigestIndex:
                                      F.unhex(F.sha2(F.translate(text, WHITESPACE, "").cast("binary"), 256)).alias("digest")), "digests")
         order = F.struct((-F.col("n_chars")).alias("n"), F.col("doc_id").isNull().alias("no_id"), "doc_id")
         groups = stored(digests.groupBy("digest").agg(F.min(order)["doc_id"].alias("new_id"), F.count("*").alias("group_size")), "digest-groups")
-        known = self.rows().select("digest", F.col("keep_id").alias("known_id"), F.lit(True).alias("known"))
+        batch = batch or uuid.uuid4().hex
+        known = self.rows().where(F.col("batch") != batch).select("digest", F.col("keep_id").alias("known_id"), F.lit(True).alias("known"))
         decided = stored(groups.join(known.hint("merge"), "digest", "left"), "digest-decisions")
         fresh = groups.join(self.rows().hint("merge"), "digest", "left_anti")
-        (fresh.select("digest", F.col("new_id").alias("keep_id")).repartition(self.buckets, "digest")
+        (fresh.select("digest", F.col("new_id").alias("keep_id"), F.lit(batch).alias("batch")).repartition(self.buckets, "digest")
          .write.format("parquet").bucketBy(self.buckets, "digest").sortBy("digest").mode("append").saveAsTable(self.table))
         keep = F.when(F.col("known"), F.col("known_id")).otherwise(F.col("new_id"))
         return (digests.join(decided, "digest")

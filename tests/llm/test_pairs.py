@@ -7,6 +7,7 @@ import random
 import tempfile
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from surgeline.llm.components import connected_components
@@ -167,3 +168,16 @@ def test_leaked_passages_on_odd_rows(spark):
     bench = spark.createDataFrame([(7, item), (8, item), (9, None), (9, "")], "item_id long, text string")
     got = {(r["doc_id"], r["item_id"], r["edited_words"]) for r in leaked_passages(docs, bench).collect()}
     assert got == {(d, i, 0) for d in (8, 9) for i in (7, 8)}
+
+
+def test_index_survives_stops_and_new_sessions(spark, tmp_path):
+    """A batch added again keeps its documents; an index opened for another batch size knows its texts."""
+    path = f"{tmp_path}/index"
+    first = spark.range(300).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id") % 200).alias("text"))
+    index = DigestIndex(spark, path, 4)
+    before = sorted(map(tuple, index.add(first, batch="monday").collect()))
+    assert sorted(map(tuple, index.add(first, batch="monday").collect())) == before and index.rows().count() == 200
+    spark.sql(f"DROP TABLE {index.table}")  # as in a session that has not seen the index; its files stay
+    opened = DigestIndex(spark, path, 8)
+    assert opened.buckets == 4 and opened.add(first, batch="tuesday").where("kept").count() == 0
+    assert opened.rows().count() == 200

@@ -6,13 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def fill_down(df: DataFrame, partition_cols: list[str], order_cols: list[str], col: str) -> DataFrame:
-    """Replace nulls in ``col`` by the latest earlier non-null value of the same partition."""
-    w = (Window.partitionBy(*partition_cols).orderBy(*order_cols)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return df.withColumn(col, F.last(col, ignorenulls=True).over(w))
-
-
 def fill_down_up(df: DataFrame, partition_cols: list[str], order_cols: list[str], col: str) -> DataFrame:
     """Fill nulls from the nearest earlier value, else from the nearest later value."""
     before = (Window.partitionBy(*partition_cols).orderBy(*order_cols)

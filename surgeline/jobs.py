@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from surgeline import settings
 from surgeline.operators.pairwise import correlated_pairs
-from surgeline.plans import backtest, escalation, evaluation, features, horizons, models, performance, profiling, readings
+from surgeline.plans import backtest, escalation, evaluation, features, horizons, models, performance, profiling, readings, selection
 from surgeline.operators.rolling import grid_bounds
 from surgeline.session import require_checkpoint_dir
 from surgeline.sources import responses, tables
@@ -376,9 +376,8 @@ def _model_frame(spark: SparkSession, base_dir: str, d: int) -> models.ModelFram
 
 def high_correlation_filter(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON,
                             cutoff: float = 0.9) -> DataFrame:
-    m, split = _matrix_and_split(spark, base_dir, d)
-    prepared = models.prepared_features(m, split).checkpoint()
-    return models.correlation_filtered(prepared, split, cutoff)
+    vectors = _day_vectors(spark, base_dir)
+    return selection.feature_values(vectors, d, selection.uncorrelated_features(vectors, d, cutoff))
 
 
 def metric_correlation_pairs(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON, cutoff: float = 0.9) -> DataFrame:
@@ -392,7 +391,7 @@ def univariate_feature_filter(spark: SparkSession, base_dir: str, d: int = setti
 
 
 def recursive_feature_elimination(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON) -> DataFrame:
-    return models.recursive_feature_elimination(_model_frame(spark, base_dir, d))
+    return selection.recursive_elimination(_day_vectors(spark, base_dir), d)
 
 
 def _classifier(frame: models.ModelFrame, d: int, kind: str, refit: bool = True) -> tuple[models.ClassifierResult, list[dict]]:
@@ -403,16 +402,11 @@ def _classifier(frame: models.ModelFrame, d: int, kind: str, refit: bool = True)
     return result, grid
 
 
-def _uncorrelated_frame(spark: SparkSession, base_dir: str, d: int, cutoff: float) -> models.ModelFrame:
-    m, split = _matrix_and_split(spark, base_dir, d)
-    prepared = models.prepared_features(m, split).checkpoint()
-    return models.assemble(models.correlation_filtered(prepared, split, cutoff), m.select("date", "breach").distinct(), split)
-
-
-def _tuned_horizons(spark: SparkSession, vectors: models.DayVectors, days_ahead: tuple[int, ...], report_path: str | None) -> horizons.HorizonModels:
-    """Elastic-net models of the horizons. Their report (chosen config, validation and test ROC AUC,
+def _tuned_horizons(spark: SparkSession, vectors: models.DayVectors, days_ahead: tuple[int, ...], report_path: str | None,
+                    chosen: DataFrame | None = None) -> horizons.HorizonModels:
+    """Elastic-net models of the horizons, on all features or on those ``chosen`` and the calendar. Their report (chosen config, validation and test ROC AUC,
     threshold) is written to ``report_path``, by default a new folder under the checkpoint folder."""
-    tuned = horizons.tuned_models(vectors, days_ahead)
+    tuned = horizons.tuned_models(vectors, days_ahead, columns=None if chosen is None else selection.columns_of(vectors, chosen))
     path = report_path or f"{_work_folder(spark, 'classifier_report')}/report"
     tuned.summary.write.parquet(path)
     log.info("report of the breach classifiers: %s", path)
@@ -423,10 +417,26 @@ def _tuned_horizons(spark: SparkSession, vectors: models.DayVectors, days_ahead:
 def breach_classifier_elastic_net(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON,
                                   correlation_cutoff: float | None = None, report_path: str | None = None) -> DataFrame:
     """Scores of the test days. ``correlation_cutoff`` first drops features until no pair of them
-    is correlated above it; ``report_path`` receives the ROC AUC report of the model without it."""
-    if correlation_cutoff is not None:
-        return _classifier(_uncorrelated_frame(spark, base_dir, d, correlation_cutoff), d, "elastic_net")[0].predictions
-    return _tuned_horizons(spark, _day_vectors(spark, base_dir), (d,), report_path).predictions.select("date", "pred_0", "breach", "model_config")
+    is correlated above it; ``report_path`` receives the ROC AUC report."""
+    vectors = _day_vectors(spark, base_dir)
+    chosen = None if correlation_cutoff is None else selection.uncorrelated_features(vectors, d, correlation_cutoff)
+    return _tuned_horizons(spark, vectors, (d,), report_path, chosen).predictions.select("date", "pred_0", "breach", "model_config")
+
+
+def breach_drivers(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON,
+                   report_path: str | None = None, predictions_path: str | None = None) -> DataFrame:
+    """Which metrics drive the breaches ``d`` days ahead: the weights of a classifier fitted only on
+    features that vary, don't repeat each other and separate breach days from others.
+
+    Its ROC AUC report goes to ``report_path`` and its scored test days to ``predictions_path``, by
+    default new folders under the checkpoint folder."""
+    vectors = _day_vectors(spark, base_dir)
+    chosen = selection.warning_features(vectors, d).checkpoint()
+    tuned = _tuned_horizons(spark, vectors, (d,), report_path, chosen)
+    path = predictions_path or f"{_work_folder(spark, 'driver_predictions')}/scores"
+    tuned.predictions.write.parquet(path)
+    log.info("test predictions of the breach drivers: %s", path)
+    return selection.feature_weights(vectors, d, tuned, chosen)
 
 
 def breach_classifier_random_forest(spark: SparkSession, base_dir: str, d: int = settings.DEFAULT_HORIZON) -> DataFrame:

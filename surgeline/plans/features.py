@@ -172,11 +172,10 @@ def zero_variance_features(matrix: DataFrame, split: DataFrame) -> DataFrame:
     return matrix.join(kept, on="feature", how="left_semi").select("date", "feature", "value")
 
 
-def near_zero_variance_features(matrix: DataFrame, split: DataFrame, freq_cut: float = 95 / 5,
-                                unique_cut: float = 10.0) -> DataFrame:
-    """Drop features whose training values are (nearly) constant: most common / second most common
-    count above ``freq_cut`` with under ``unique_cut`` percent distinct values, or one value."""
-    counts = _train_values(matrix, split).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c"))
+def varied_features(values: DataFrame, freq_cut: float = 95 / 5, unique_cut: float = 10.0) -> DataFrame:
+    """The features of ``values`` (feature, value) that are not (nearly) constant: most common / second
+    most common count above ``freq_cut`` with under ``unique_cut`` percent distinct values, or one value."""
+    counts = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c"))
     ranked = counts.withColumn("_r", F.row_number().over(
         Window.partitionBy("feature").orderBy(F.desc("c"), "value")))
     stats = (ranked.groupBy("feature")
@@ -186,7 +185,13 @@ def near_zero_variance_features(matrix: DataFrame, split: DataFrame, freq_cut: f
     ratio = F.when(F.col("c2").isNull(), F.lit(float("inf"))).otherwise(F.col("c1") / F.col("c2"))
     unique_pct = 100.0 * F.col("k") / F.col("n")
     drop = ((ratio > freq_cut) & (unique_pct < unique_cut)) | (F.col("k") <= 1)
-    kept = stats.where(~drop).select("feature")
+    return stats.where(~drop).select("feature")
+
+
+def near_zero_variance_features(matrix: DataFrame, split: DataFrame, freq_cut: float = 95 / 5,
+                                unique_cut: float = 10.0) -> DataFrame:
+    """Drop features whose training values are (nearly) constant, as told by :func:`varied_features`."""
+    kept = varied_features(_train_values(matrix, split), freq_cut, unique_cut)
     return matrix.join(kept, on="feature", how="left_semi").select("date", "feature", "value")
 
 

@@ -12,6 +12,7 @@ is, and a logistic classifier trained on the resulting probabilities decides.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,25 +34,62 @@ GROUPED = r"[0-9]{3}(?:-[0-9]{2}-|\x20[0-9]{2}\x20)[0-9]{4}|[A-Z]{2}[0-9]{2}(?:[
 NUMBER = r"(?<![A-Za-z0-9])(?:" + GROUPED + r"|(?=[A-Za-z]{0,10}[0-9])[A-Za-z0-9]{6,11})(?![A-Za-z0-9])"
 GAZETTEER = ["account", "api", "auth", "card", "iban", "key", "passport", "password", "secret", "ssn", "token"]
 CONTEXT = 32  # characters in front of a candidate that the labelers see
+BLOCK = 256  # places of spans that are worked out together
 SPAN = "struct<kind:string,start:int,end:int,value:string,front:string>"
 LABELERS = ["shape", "gazetteer", "assigned", "digits", "issuer"]
 
 
+def _named(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is worked out only once."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def before_each(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each of an array's whole numbers, the sum (or other combination) of all before it, 0 for the first.
+
+    Every block of ``BLOCK`` numbers is combined on its own and then moved on by those before it, so
+    the work for a long array doesn't grow with the square of its length.
+    """
+    def add(done: Column, number: Column) -> Column:
+        return F.struct(combine(done["total"], number).alias("total"), F.concat(done["before"], F.array(done["total"])).alias("before"))
+
+    def join(done: Column, block: Column) -> Column:
+        moved = F.transform(block["before"], lambda number: combine(done["total"], number))
+        return F.struct(combine(done["total"], block["total"]).alias("total"), F.concat(done["parts"], F.array(moved)).alias("parts"))
+
+    none = F.struct(F.lit(0).alias("total"), F.array().cast("array<int>").alias("before"))
+    blocks = _named(numbers, lambda whole: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(whole) - 1, F.lit(0)), F.lit(BLOCK)),
+        lambda first: F.aggregate(F.slice(whole, first + 1, BLOCK), none, add)))
+    return F.aggregate(blocks, F.struct(F.lit(0).alias("total"), F.array().cast("array<array<int>>").alias("parts")),
+                       join, lambda done: F.flatten(done["parts"]))
+
+
 def found_spans(text: Column, kind: str, pattern: str) -> Column:
     """Matches of ``pattern`` with their places in code points and the characters in front."""
     pairs = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"),
                          F.split(text, pattern, -1).alias("gap"))
     pairs = F.filter(pairs, lambda p: p["value"].isNotNull())
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
-    def add(done: Column, pair: Column) -> Column:
-        begin = done["at"] + F.char_length(pair["gap"])
-        end = begin + F.char_length(pair["value"])
-        span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), pair["value"].alias("value"),
-                        F.right(pair["gap"], F.lit(CONTEXT)).alias("front"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    def span(pair: Column, at: Column) -> Column:
+        begin = at + F.char_length(pair["gap"])
+        return F.struct(F.lit(kind).alias("kind"), begin.alias("start"), (begin + F.char_length(pair["value"])).alias("end"),
+                        pair["value"].alias("value"), F.right(pair["gap"], F.lit(CONTEXT)).alias("front"))
+
+    lengths = lambda found: F.transform(found, lambda p: F.char_length(p["gap"]) + F.char_length(p["value"]))
+    return _named(pairs, lambda found: F.zip_with(found, before_each(lengths(found), lambda a, b: a + b), span))
+
 
-    return F.aggregate(pairs, start, add, lambda done: done["spans"])
+def apart_from(spans: Column, taken: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``taken``. In order of the places where the former end
+    and the latter start, a span is free if nothing taken before it reaches beyond its start."""
+    ends = F.transform(spans, lambda s, k: F.struct((s["end"] * 2).alias("place"), F.lit(0).alias("reach"), k.alias("order"), s.alias("span")))
+    starts = F.transform(taken, lambda s: F.struct((s["start"] * 2 + 1).alias("place"), s["end"].alias("reach"), F.lit(-1).alias("order"), s.alias("span")))
+    marked = _named(F.sort_array(F.concat(ends, starts)), lambda marks: F.zip_with(
+        marks, before_each(F.transform(marks, lambda m: m["reach"]), F.greatest),
+        lambda m, reach: F.struct(m["order"].alias("order"), (reach <= m["span"]["start"]).alias("free"), m["span"].alias("span"))))
+    free = F.sort_array(F.filter(marked, lambda m: (m["order"] >= 0) & m["free"]))
+    return F.when(F.size(taken) == 0, spans).otherwise(F.transform(free, lambda m: m["span"]))
 
 
 def _digits(value: Column) -> Column:
@@ -164,7 +202,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                                F.concat(found_spans(text, "secret", CANDIDATE), found_spans(text, "number", NUMBER)).alias("others")),
                    "personal-spans")
     candidates = F.transform(
-        F.filter("others", lambda s: ~F.exists("certain", lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"]))),
+        apart_from(F.col("others"), F.col("certain")),
         lambda s: F.struct(F.when((s["kind"] == "secret") & s["value"].rlike("^[0-9]+$"), "card").otherwise("secret").alias("kind"),
                            s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
                            (s["kind"] == "number").alias("number"),

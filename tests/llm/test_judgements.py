@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import time
+
+from pyspark.sql import functions as F
 
 from surgeline.llm.host_reputation import Rule, host_reputation, judge_urls
-from surgeline.llm.personal_data import personal_data
+from surgeline.llm.personal_data import apart_from, personal_data
 from surgeline.llm.quality_network import ByteConvNet, quality_scores
 from surgeline.llm.toxicity import ToxicityClassifier, toxicity_scores, without_toxic
 
@@ -96,6 +99,26 @@ def test_personal_data_equals_plain_patterns(spark):
     assert personal_data(docs.limit(0)).count() == 0
 
 
+def test_spans_of_a_text_full_of_numbers(spark):
+    # made-up numbers and addresses; the work must not grow with the square of their count
+    text = " ".join(f"{k:07}" if k % 2 else f"x{k}@y.z" for k in range(100_000))
+    began = time.monotonic()
+    row = personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert time.monotonic() - began < 60
+    assert [(s["start"], s["end"]) for s in row["certain"]] == [m.span() for m in re.finditer(r"x\d+@y\.z", text)]
+
+
+def test_spans_apart_from_others(spark):
+    rng = random.Random(5)
+    span = lambda: (lambda at: (at, at + rng.randint(1, 9)))(rng.randint(0, 3000))
+    rows = [([span() for _ in range(n)], [span() for _ in range(m)]) for n, m in ((0, 0), (0, 3), (5, 0), (300, 200), (600, 40))]
+    kind = "array<struct<start:int,end:int>>"
+    got = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], f"k int, spans {kind}, taken {kind}").select("k", apart_from(F.col("spans"), F.col("taken")).alias("free"))
+    for row in got.collect():
+        spans, taken = rows[row["k"]]
+        assert [tuple(s) for s in row["free"]] == [s for s in spans if not any(t[0] < s[1] and s[0] < t[1] for t in taken)]
+
+
 def test_secrets_are_added(spark):
     rng = random.Random(3)
     secret = lambda: "".join(rng.choices("0123456789abcdef", k=40))  # made-up keys

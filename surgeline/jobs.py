@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from surgeline import settings
 from surgeline.operators.pairwise import correlated_pairs
-from surgeline.plans import backtest, escalation, evaluation, features, horizons, models, performance, profiling, readings, selection
+from surgeline.plans import backtest, escalation, evaluation, features, horizons, models, performance, profiling, readings, selection, signals
 from surgeline.operators.rolling import grid_bounds
 from surgeline.session import require_checkpoint_dir
 from surgeline.sources import responses, tables
@@ -63,6 +63,23 @@ def breach_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return performance.breach_episodes(performance_series(spark, base_dir), score)
 
 
+def breach_site_contribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each site performed at every breach, and whether there would be one without it."""
+    start, end = _span(spark, base_dir)
+    return signals.breach_site_contribution(tables.ed_visits(spark, base_dir), binary_breach_series(spark, base_dir),
+                                             start, end, settings.AE_SITES)
+
+
+def breach_warning_signals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which metrics warn of a breach, how many days ahead, beside the official escalation score."""
+    r = _readings(spark, base_dir)
+    span = r.agg(F.to_date(F.min("date")).alias("first"), F.to_date(F.max("date")).alias("last")).first()
+    breaches = performance.binary_breach_series(
+        tables.ed_visits(spark, base_dir), tables.ambulance_incidents(spark, base_dir),
+        span["first"] or NO_DATA_DAY, span["last"] or NO_DATA_DAY, settings.AE_SITES, settings.AMBULANCE_CCG)
+    return signals.breach_warning_signals(r, weighted_escalation_score(spark, base_dir), performance.daily_breach_labels(breaches))
+
+
 def daily_breach_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return performance.daily_breach_labels(binary_breach_series(spark, base_dir))
 

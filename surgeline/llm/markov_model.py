@@ -110,7 +110,7 @@ class HiddenMarkov:
         share = (sums + 1) / (sums.sum() + states)
         mass = sums + share * np.broadcast_to(kinds, symbols).sum()
         model = cls(start / start.sum(), move / move.sum(axis=1, keepdims=True), (emit + share[:, None] * kinds) / mass[:, None])
-        model.share, model.mass = share, mass
+        model.share = share
         return model
 
     def expected_counts(self, sequences: list[np.ndarray]) -> np.ndarray:
@@ -269,7 +269,7 @@ def _baum_welch(training: DataFrame, vocabulary: Vocabulary) -> HiddenMarkov:
 
 
 def _rare_words(training: DataFrame, model: HiddenMarkov, tail: int) -> DataFrame:
-    """Count and emission probabilities of every training word outside the head."""
+    """Count and expected emissions by state of every training word outside the head."""
     shared = training.sparkSession.sparkContext.broadcast(model)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,8 +287,17 @@ def _rare_words(training: DataFrame, model: HiddenMarkov, tail: int) -> DataFram
 
     return (training.where(F.size("tail") > 0).select("symbols", "tail")
             .mapInArrow(expect, "word long, n long, " + ", ".join(f"{c} float" for c in BY_STATE))
-            .groupBy("word").agg(F.sum("n").alias("n"), *(((F.sum(c) + float(model.share[k])) / float(model.mass[k])).cast("float").alias(c)
-                                                          for k, c in enumerate(BY_STATE))))
+            .groupBy("word").agg(F.sum("n").alias("n"), *(F.sum(c).cast("float").alias(c) for c in BY_STATE)))
+
+
+def tail_emissions(words: DataFrame, model: HiddenMarkov, kinds: float) -> tuple[DataFrame, np.ndarray]:
+    """Emission probabilities of the rare ``words``, and those of a word never seen. They deal out what the
+    model's last symbol has, so that with all other symbols they sum to 1 in every state. ``kinds``: number of
+    rare words and the unseen one."""
+    total = np.array([value or 0.0 for value in words.agg(*(F.sum(F.col(c).cast("double")) for c in BY_STATE)).first()])
+    scale = model.emit[:, -1] / (total + model.share * kinds)
+    return words.select("word", "n", *(((F.col(c) + float(model.share[k])) * float(scale[k])).cast("float").alias(c)
+                                       for k, c in enumerate(BY_STATE))), model.share * scale
 
 
 def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -311,11 +320,11 @@ def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_
                                       "symbols binary, tail array<long>"), "encoded-texts")
     training, tail = encoded.where(~F.col("held_out")), vocabulary.tail
     model = _baum_welch(training, vocabulary)
-    words = stored(_rare_words(training, model, tail), "rare-words")
+    words, unseen = tail_emissions(stored(_rare_words(training, model, tail), "rare-words"), model, float(vocabulary.kinds[tail]))
     rare = (encoded.select("row", F.posexplode("tail").alias("place", "word")).join(words, "word")
             .groupBy("row").agg(F.count("*").alias("tail_known"), F.sum(F.log10(F.col("n") + 1.0)).alias("tail_log"),
                                 F.collect_list(F.struct("place", *BY_STATE)).alias("rare")))
-    model.emit[:, tail] = model.share / model.mass  # from here on the symbol of words never seen
+    model.emit[:, tail] = unseen  # from here on the symbol of words never seen
     shared = context.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

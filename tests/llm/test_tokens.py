@@ -13,6 +13,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from pyspark.sql import functions as F
+
 from surgeline.llm import markov_model
 from surgeline.llm.byte_bpe import ByteBpe, encode_documents
 from surgeline.llm.byte_pieces import read_vocabulary
@@ -120,6 +122,17 @@ def test_rare_words_are_known_by_their_state(spark, monkeypatch, head):
     assert row["gain"] > 0.15  # knowing the kind of every word gains log10(2) = 0.30
 
 
+def test_probabilities_of_all_words_sum_to_one(spark):
+    rng, states = np.random.default_rng(8), markov_model.STATES
+    kinds = np.array([1.0, 1, 1, 41])  # three frequent words, and 40 rare ones with the unseen one
+    model = HiddenMarkov.from_counts(rng.random(states * (1 + states + 4) + 1) * 50, 4, kinds=kinds)
+    rows = [(k, 1, *map(float, rng.random(states))) for k in range(40)]
+    words = spark.createDataFrame(rows, "word long, n long, " + ", ".join(f"{c} float" for c in markov_model.BY_STATE))
+    rare, unseen = markov_model.tail_emissions(words, model, 41.0)
+    total = np.array(rare.agg(*(F.sum(c) for c in markov_model.BY_STATE)).first())
+    assert model.emit[:, :3].sum(axis=1) + total + unseen == pytest.approx(np.ones(states), abs=1e-5)
+
+
 def test_language_model_base_scores(spark):
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate([*ODD, "The end", "a b a", "unseen words"] * 2)], "doc_id long, text string, row int")
     texts = {r["doc_id"]: [*(r["text"] or "").encode().lower().split(), None] for r in docs.collect()}

@@ -24,3 +24,10 @@ def other_system(spark, tmp_path_factory, sf0001) -> str:
 
 def test_overlay_without_a_score_is_empty(spark, other_system):
     assert jobs.score_breach_overlay(spark, other_system).count() == 0
+
+
+def test_score_forecast_without_a_known_score_lists_the_test_buckets(spark, other_system, tmp_path):
+    rows = jobs.escalation_score_regressor(spark, other_system, f"{tmp_path}/accuracy").collect()
+    assert len(rows) == 20  # two readings a day over the last ten days
+    assert all(r["actual"] is r["predicted"] is r["lower"] is r["upper"] is None for r in rows)
+    assert spark.read.parquet(f"{tmp_path}/accuracy").first()["mae"] is None

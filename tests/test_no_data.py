@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from surgeline import jobs
+from surgeline.plans import models
 from surgeline.sources.tables import READINGS_SCHEMA
 
 
@@ -31,3 +32,19 @@ def test_score_forecast_without_a_known_score_lists_the_test_buckets(spark, othe
     assert len(rows) == 20  # two readings a day over the last ten days
     assert all(r["actual"] is r["predicted"] is r["lower"] is r["upper"] is None for r in rows)
     assert spark.read.parquet(f"{tmp_path}/accuracy").first()["mae"] is None
+
+
+def test_random_forest_without_labelled_days_scores_none(spark, other_system):
+    scores = jobs.breach_classifier_random_forest(spark, other_system)
+    assert scores.columns == ["date", "pred_0", "breach", "model_config"] and scores.count() == 0
+
+
+@pytest.mark.parametrize(("n_days", "share"), [(1, None), (2, 1.0), (3, 1.0)])
+def test_few_days_are_scored_by_the_share_of_breaches(spark, n_days, share):
+    # made-up daily metric; with seven lags and horizon 1 the first 7 days have no row
+    rows = [(dt.date(2024, 5, 1) + dt.timedelta(days=i), 0, "beds_mean", float(i)) for i in range(7 + n_days)]
+    vectors = models.day_vectors(spark.createDataFrame(rows, "date date, breach int, metric string, value double"))
+    frame = models.lag_frame(vectors, 1)
+    got = models.tune_and_test(frame, "random_forest", [{"mtry": 1, "trees": 2, "min_n": 1}]).predictions.collect()
+    assert [r["pred_0"] for r in got] == [share] * max(1, n_days - 1)
+    assert frame.n_features == 0 and models.univariate_filter(frame).count() == 0

@@ -43,6 +43,10 @@ def test_breach_drivers_without_labelled_days_are_none(spark, other_system):
     assert jobs.breach_drivers(spark, other_system).count() == 0
 
 
+def test_feature_filter_without_labelled_days_keeps_none(spark, other_system):
+    assert jobs.univariate_feature_filter(spark, other_system).count() == 0
+
+
 @pytest.mark.parametrize(("n_days", "share"), [(1, None), (2, 1.0), (3, 1.0)])
 def test_few_days_are_scored_by_the_share_of_breaches(spark, n_days, share):
     # made-up daily metric; with seven lags and horizon 1 the first 7 days have no row

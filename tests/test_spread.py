@@ -33,6 +33,10 @@ def test_distinct_readings_are_spread_first(made_up):
     assert not _groups_while_reading(readings.readings_distinct(made_up))
 
 
+def test_quality_summary_is_spread_first(made_up):
+    assert not _groups_while_reading(readings.reading_quality_summary(made_up))
+
+
 def test_parts_follow_the_number_of_rows(spark, made_up, monkeypatch):
     monkeypatch.setattr(spread, "PART_ROWS", 10)
     assert spread.spread(made_up, ["date"], 400).rdd.getNumPartitions() == 40

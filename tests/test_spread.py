@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from surgeline.operators import spread
-from surgeline.plans import readings
+from surgeline.plans import readings, signals
 from surgeline.sources.tables import READINGS_SCHEMA
 
 
@@ -37,6 +37,14 @@ def test_quality_summary_is_spread_first(made_up):
     assert not _groups_while_reading(readings.reading_quality_summary(made_up))
 
 
+def test_warning_signals_are_spread_first(spark, made_up):
+    score = spark.createDataFrame([], "date timestamp_ntz, metric_name string, value double")
+    labels = spark.createDataFrame([(dt.date(2024, 3, 2), 1)], "date date, breach int")
+    plan = _plan(signals.breach_warning_signals(made_up, score, labels))
+    grouped = [i for i, line in enumerate(plan) if "Aggregate" in line and "day#" in line]
+    assert any("Exchange hashpartitioning" in line and "REPARTITION_BY_NUM" in line for line in plan[max(grouped):])
+
+
 def test_parts_follow_the_number_of_rows(spark, made_up, monkeypatch):
     monkeypatch.setattr(spread, "PART_ROWS", 10)
     assert spread.spread(made_up, ["date"], 400).rdd.getNumPartitions() == 40

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from surgeline.operators import spread
-from surgeline.plans import readings, signals
+from surgeline.plans import features, readings, signals
 from surgeline.sources.tables import READINGS_SCHEMA
 
 
@@ -37,6 +37,10 @@ def test_quality_summary_is_spread_first(made_up):
     assert not _groups_while_reading(readings.reading_quality_summary(made_up))
 
 
+def test_last_values_are_spread_first(made_up):
+    assert not _groups_while_reading(features.three_hour_last_values(made_up))
+
+
 def test_warning_signals_are_spread_first(spark, made_up):
     score = spark.createDataFrame([], "date timestamp_ntz, metric_name string, value double")
     labels = spark.createDataFrame([(dt.date(2024, 3, 2), 1)], "date date, breach int")

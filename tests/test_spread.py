@@ -52,3 +52,10 @@ def test_warning_signals_are_spread_first(spark, made_up):
 def test_parts_follow_the_number_of_rows(spark, made_up, monkeypatch):
     monkeypatch.setattr(spread, "PART_ROWS", 10)
     assert spread.spread(made_up, ["date"], 400).rdd.getNumPartitions() == 40
+
+
+def test_labels_do_not_group_the_series_again(spark, made_up):
+    breaches = spark.createDataFrame([(dt.datetime(2024, 3, 2), True)], "time timestamp_ntz, breach boolean")
+    plan = features.daily_labelled_features(made_up, breaches)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    by_series = [line for line in plan if "Aggregate [metrics_id" in line]
+    assert by_series and all("max_by" in line for line in by_series)

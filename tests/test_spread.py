@@ -59,3 +59,9 @@ def test_labels_do_not_group_the_series_again(spark, made_up):
     plan = features.daily_labelled_features(made_up, breaches)._jdf.queryExecution().optimizedPlan().toString().splitlines()
     by_series = [line for line in plan if "Aggregate [metrics_id" in line]
     assert by_series and all("max_by" in line for line in by_series)
+
+
+def test_daily_features_group_the_readings_once(spark, made_up):
+    breaches = spark.createDataFrame([(dt.datetime(2024, 3, 2), True)], "time timestamp_ntz, breach boolean")
+    plan = features.daily_labelled_features(made_up, breaches)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [metrics_id") == 1

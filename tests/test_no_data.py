@@ -56,3 +56,11 @@ def test_few_days_are_scored_by_the_share_of_breaches(spark, n_days, share):
     got = models.tune_and_test(frame, "random_forest", [{"mtry": 1, "trees": 2, "min_n": 1}]).predictions.collect()
     assert [r["pred_0"] for r in got] == [share] * max(1, n_days - 1)
     assert frame.n_features == 0 and models.univariate_filter(frame).count() == 0
+
+
+def test_score_is_forecast_without_known_predictors(spark):
+    # made-up score of 10 in every bucket; the only predictor never has a value
+    buckets = [(dt.datetime(2024, 5, 1) + dt.timedelta(hours=3 * i), "train" if i < 8 else "test") for i in range(12)]
+    matrix = spark.createDataFrame([(at, "beds", None, 10.0) for at, _ in buckets], "bucket timestamp_ntz, feature string, value double, score double")
+    table, _ = models.score_regressor(matrix, spark.createDataFrame(buckets, "bucket timestamp_ntz, split string"), trees=2)
+    assert [r["predicted"] for r in table.collect()] == [10.0] * 4

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from surgeline.operators import spread
-from surgeline.plans import features, readings, signals
+from surgeline.plans import features, profiling, readings, signals
 from surgeline.sources.tables import READINGS_SCHEMA
 
 
@@ -49,6 +49,39 @@ def test_warning_signals_are_spread_first(spark, made_up):
     assert any("Exchange hashpartitioning" in line and "REPARTITION_BY_NUM" in line for line in plan[max(grouped):])
 
 
+@pytest.mark.parametrize("job", [profiling.metric_unchanged_steps])
+def test_steps_need_one_shuffle_of_the_readings(made_up, job):
+    plan = _plan(job(made_up))
+    plan = plan[max(i for i, line in enumerate(plan) if "Window" in line):]
+    plan = plan[:next(i for i, line in enumerate(plan) if "Scan" in line)]
+    shuffles = [line for line in plan if "Exchange" in line]
+    assert len(shuffles) == 1 and "hashpartitioning(date_day" in shuffles[0]
+    assert not any("Aggregate" in line or "Join" in line for line in plan)
+
+
+@pytest.fixture(scope="module")
+def odd_steps(spark):
+    # made-up readings: rows that repeat or differ only in a code, both zeros, NaN, missing names, dates and values
+    at = lambda hour, day=1: dt.datetime(2024, 3, day, hour)
+    nan = float("nan")
+    rows = [(at(1), 1, "Beds", "R1", "Trust", 5.0), (at(1), 1, "Beds", "R1", "Trust", 5.0), (at(1), 2, "Beds", "R1", "Trust", 5.0),
+            (at(2), 1, "Beds", "R1", "Trust", 5.0), (at(3), 1, "Beds", "R1", "Trust", 7.0), (at(4), 1, "Beds", "R1", "Trust", None),
+            (None, 1, "Beds", "R1", "Trust", 7.0), (at(1, 2), 1, "Beds", "R1", "Trust", 7.0),
+            (at(1), None, None, None, None, 0.0), (at(1), None, None, None, None, -0.0), (at(2), None, None, None, None, 0.0),
+            (at(3), None, None, None, None, nan), (at(3), None, None, None, None, nan), (at(4), None, None, None, None, 3.0)]
+    rows += [(at(hour, day), 3, "Once a day", "R1", "Trust", 1.0) for day in range(1, 31) for hour in ([1, 2] if day == 30 else [1])]
+    return spark.createDataFrame(rows, READINGS_SCHEMA)
+
+
+def test_unchanged_steps_of_odd_readings(odd_steps):
+    found = {r["metric_name"]: (r["groups"], round(r["share_unchanged"], 6)) for r in profiling.metric_unchanged_steps(odd_steps).collect()}
+    assert found == {"Beds": (1, 0.666667), None: (1, 0.333333)}
+
+
+def test_steps_without_readings(odd_steps):
+    assert profiling.metric_unchanged_steps(odd_steps.limit(0)).count() == 0
+
+
 def test_parts_follow_the_number_of_rows(spark, made_up, monkeypatch):
     monkeypatch.setattr(spread, "PART_ROWS", 10)
     assert spread.spread(made_up, ["date"], 400).rdd.getNumPartitions() == 40

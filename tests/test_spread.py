@@ -49,7 +49,7 @@ def test_warning_signals_are_spread_first(spark, made_up):
     assert any("Exchange hashpartitioning" in line and "REPARTITION_BY_NUM" in line for line in plan[max(grouped):])
 
 
-@pytest.mark.parametrize("job", [profiling.metric_unchanged_steps])
+@pytest.mark.parametrize("job", [profiling.metric_unchanged_steps, profiling.cumulative_metric_detection])
 def test_steps_need_one_shuffle_of_the_readings(made_up, job):
     plan = _plan(job(made_up))
     plan = plan[max(i for i, line in enumerate(plan) if "Window" in line):]
@@ -78,8 +78,14 @@ def test_unchanged_steps_of_odd_readings(odd_steps):
     assert found == {"Beds": (1, 0.666667), None: (1, 0.333333)}
 
 
-def test_steps_without_readings(odd_steps):
-    assert profiling.metric_unchanged_steps(odd_steps.limit(0)).count() == 0
+def test_falling_steps_of_odd_readings(odd_steps):
+    found = {r["metric_name"]: (r["groups"], r["share_non_decreasing"], r["is_cumulative"]) for r in profiling.cumulative_metric_detection(odd_steps).collect()}
+    assert found == {"Beds": (1, 1.0, True), None: (1, 0.0, False)}
+
+
+@pytest.mark.parametrize("job", [profiling.metric_unchanged_steps, profiling.cumulative_metric_detection])
+def test_steps_without_readings(odd_steps, job):
+    assert job(odd_steps.limit(0)).count() == 0
 
 
 def test_parts_follow_the_number_of_rows(spark, made_up, monkeypatch):

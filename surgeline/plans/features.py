feature_name_map: build feature names per pair, not per reading

Symptom: listing the names of 869 pairs took 1,188 s of JVM CPU per input GB on 9 million readings.
Evidence: the query plan drops null features while it reads, as the join on the feature allows, and so runs the text replacements of the name on every reading; that stage took nearly all the time.
Fix: pairs that lack a name are dropped by their own columns, and a window counts the pairs of a feature instead of a join.
Effect: at 1 GB of input CPU 844 -> 140 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 56 -> 6 s, peak JVM execution memory of a task 68 -> 34 MB; at 6 GB of input CPU 4077 -> 340 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 55 -> 7 s, peak JVM execution memory of a task 68 -> 34 MB; with hot keys, at 1 GB of input CPU 791 -> 138 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 51 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -25,13 +25,14 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 
 
 def feature_name_map(readings: DataFrame) -> DataFrame:
-    """Safe feature name of every (metric, organisation) pair and how many pairs share it."""
-    pairs = readings.select("metric_name", "org_name").distinct()
-    named = pairs.withColumn("feature", safe_feature_name("metric_name", "org_name"))
-    shared = named.groupBy("feature").agg(F.count(F.lit(1)).alias("n_pairs"))
-    return (named.join(shared, on="feature")
-            .select("metric_name", "org_name", "feature", count_char("feature", ".").alias("dots"),
-                    "n_pairs"))
+    """Safe feature name of every (metric, organisation) pair and how many pairs share it. Pairs that
+    lack a name are left out.
+
+    Sharing pairs are counted by a window: a join on the feature would build it for every reading, to drop nulls early."""
+    named = readings.where(F.col("metric_name").isNotNull() & F.col("org_name").isNotNull())
+    pairs = named.select("metric_name", "org_name").distinct().withColumn("feature", safe_feature_name("metric_name", "org_name"))
+    return pairs.select("metric_name", "org_name", "feature", count_char("feature", ".").alias("dots"),
+                        F.count(F.lit(1)).over(Window.partitionBy("feature")).alias("n_pairs"))
 
 
 def three_hour_last_values(readings: DataFrame, with_names: bool = False) -> DataFrame:

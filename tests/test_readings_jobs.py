@@ -1,11 +1,11 @@
-"""Jobs without SQL, checked by brute force: the random day sample and the time signature."""
+"""Jobs checked by brute force or by their plan: the random day sample, the time signature and the feature names."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 from surgeline import jobs
-from surgeline.plans.features import time_series_signature
+from surgeline.plans.features import feature_name_map, time_series_signature
 
 from conftest import duck
 
@@ -43,3 +43,16 @@ def test_time_series_signature_against_python(spark):
         assert r["mweek"] == (t.day - 1) // 7 + 1
         q_start = dt.date(t.year, 3 * ((t.month - 1) // 3) + 1, 1)
         assert r["qday"] == (t.date() - q_start).days + 1
+
+
+def test_feature_names_are_built_once_per_pair(spark):
+    # made-up names: two pairs that share a feature, repeated pairs and pairs that lack a name
+    pairs = [("Beds (all)", "Trust A"), ("Beds all", "Trust A"), ("4 hours", "Trust & B"), ("", "")]
+    readings = spark.createDataFrame(pairs * 3 + [("Beds", None), (None, "Trust A"), (None, None)], "metric_name string, org_name string")
+    names = feature_name_map(readings)
+    assert sorted(map(tuple, names.collect())) == [
+        ("", "", ".", 1, 1), ("4 hours", "Trust & B", "X4.hours.Trust...B", 5, 1),
+        ("Beds (all)", "Trust A", "Beds.all.Trust.A", 3, 2), ("Beds all", "Trust A", "Beds.all.Trust.A", 3, 2)]
+    plan = names._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    grouped = max(i for i, line in enumerate(plan) if "Aggregate" in line)
+    assert not any("regexp_replace" in line for line in plan[grouped + 1:])
